@@ -8,7 +8,8 @@ runs at once equals merging them one after another in run-id order, and pages
 that landed twice change nothing.
 
 Where the current rows cannot change (first wins), only their keys are
-shuffled: new keys are found with an anti join and appended.
+shuffled: new keys are found with an anti join and appended. ``current`` may
+be None for a store built from nothing, which leaves those joins out.
 """
 
 from __future__ import annotations
@@ -44,14 +45,14 @@ def stored_seq(fields) -> Column:
     ).alias("seq")
 
 
-def upsert_pull_requests(current: DataFrame, candidates: DataFrame) -> DataFrame:
+def upsert_pull_requests(current: DataFrame | None, candidates: DataFrame) -> DataFrame:
     """One row per ``(repo, number)``: ``title`` and ``created_at`` from the
     earliest row, ``author``, ``merged_at`` and ``review_count`` from the
     latest, even when its ``merged_at`` is null."""
     values = ["repo", "number", "title", "author", "created_at", "merged_at", "review_count"]
-    rows = current.select(*values, stored_seq(PR_SEQ)).unionByName(
-        candidates.select(*values, arrival_seq(PR_SEQ))
-    )
+    rows = candidates.select(*values, arrival_seq(PR_SEQ))
+    if current is not None:
+        rows = current.select(*values, stored_seq(PR_SEQ)).unionByName(rows)
     merged = rows.groupBy("repo", "number").agg(
         F.min_by(F.struct("title", "created_at"), "seq").alias("first"),
         F.max_by(F.struct("author", "merged_at", "review_count"), "seq").alias("last"),
@@ -67,26 +68,28 @@ def upsert_pull_requests(current: DataFrame, candidates: DataFrame) -> DataFrame
     )
 
 
-def insert_new_commits(current: DataFrame, candidates: DataFrame) -> DataFrame:
+def insert_new_commits(current: DataFrame | None, candidates: DataFrame) -> DataFrame:
     """One row per ``sha``; the first landing wins and a stored commit is never
     changed. A commit shared by a fork belongs to the repository landed first."""
     first = candidates.groupBy("sha").agg(
         F.min_by(F.struct("repo", "author", "committed_at"), arrival_seq(COMMIT_SEQ)).alias("c")
     )
+    first = first.select("sha", "c.repo", "c.author", "c.committed_at")
+    if current is None:
+        return first
     new = first.join(current.select("sha"), "sha", "left_anti")
-    return current.select("sha", "repo", "author", "committed_at").unionByName(
-        new.select("sha", "c.repo", "c.author", "c.committed_at")
-    )
+    return current.select("sha", "repo", "author", "committed_at").unionByName(new)
 
 
-def append_reviews(current: DataFrame, candidates: DataFrame) -> DataFrame:
+def append_reviews(current: DataFrame | None, candidates: DataFrame) -> DataFrame:
     """Plain append: the stored reviews have no key, so a review collected by
     several runs is stored once per run."""
     cols = ["pr_number", "repo", "reviewer", "submitted_at", "state"]
-    return current.select(*cols).unionByName(candidates.select(*cols))
+    new = candidates.select(*cols)
+    return new if current is None else current.select(*cols).unionByName(new)
 
 
-def append_reviews_deduplicated(current: DataFrame, candidates: DataFrame) -> DataFrame:
+def append_reviews_deduplicated(current: DataFrame | None, candidates: DataFrame) -> DataFrame:
     """Append only the first candidate per ``(repo, pr_number, reviewer,
     submitted_at)``, nulls equal, and only when that key is not stored yet; the
     first candidate supplies ``state``."""
@@ -94,19 +97,22 @@ def append_reviews_deduplicated(current: DataFrame, candidates: DataFrame) -> Da
     first = candidates.groupBy(*REVIEW_DEDUPE_KEY).agg(
         F.min_by("state", arrival_seq(REVIEW_SEQ)).alias("state")
     )
+    if current is None:
+        return first.select(*cols)
     stored = current.select(*REVIEW_DEDUPE_KEY)
     same_key = [first[k].eqNullSafe(stored[k]) for k in REVIEW_DEDUPE_KEY]
     new = first.join(stored, same_key, "left_anti")
     return current.select(*cols).unionByName(new.select(*cols))
 
 
-def upsert_weekly_stats(current: DataFrame, candidates: DataFrame) -> DataFrame:
+def upsert_weekly_stats(current: DataFrame | None, candidates: DataFrame) -> DataFrame:
     """One row per ``(repo, week_ts)``; the latest values replace earlier ones
     and are never summed."""
     last = candidates.groupBy("repo", "week_ts").agg(
         F.max_by(F.struct("additions", "deletions"), arrival_seq(WEEKLY_SEQ)).alias("v")
     )
+    last = last.select("week_ts", "repo", "v.additions", "v.deletions")
+    if current is None:
+        return last
     kept = current.join(last.select("repo", "week_ts"), ["repo", "week_ts"], "left_anti")
-    return kept.select("week_ts", "repo", "additions", "deletions").unionByName(
-        last.select("week_ts", "repo", "v.additions", "v.deletions")
-    )
+    return kept.select("week_ts", "repo", "additions", "deletions").unionByName(last)

@@ -35,7 +35,7 @@ from repolens.operators.normalize import (
 )
 from repolens.schemas import STORE_SCHEMAS
 from repolens.sources.records import Landing
-from repolens.sources.store import Store, empty_store, read_store, table_row_counts, write_store
+from repolens.sources.store import Store, read_store, table_row_counts, write_store
 
 
 @dataclass(frozen=True)
@@ -77,10 +77,13 @@ def windowed_pull_requests(pr_records: DataFrame, runs: DataFrame, qualify: bool
 
 
 def collected_reviews(review_records: DataFrame, runs: DataFrame, qualify: bool = False) -> DataFrame:
-    """The runs' review rows without landing copies."""
-    return drop_landing_copies(
-        normalize_reviews(_of_runs(review_records, runs.select("run_id")), qualify)
-    )
+    """The runs' review rows without landing copies.
+
+    Rows are hash-partitioned on ``(run_id, pr_number)`` before copies are
+    dropped: that one shuffle also serves the review counts and the match to
+    each run's PRs, which are keyed the same way."""
+    rows = normalize_reviews(_of_runs(review_records, runs.select("run_id")), qualify)
+    return drop_landing_copies(rows.repartition("run_id", "pr_number"))
 
 
 def collect_batch(records: LandedRecords, runs: DataFrame, qualify: bool = False) -> RunBatch:
@@ -98,14 +101,19 @@ def collect_batch(records: LandedRecords, runs: DataFrame, qualify: bool = False
     )
 
 
-def merge_batch(current: Store, batch: RunBatch, dedupe_reviews: bool = False) -> Store:
-    """The store after merging a batch. Nothing is ever deleted."""
+def merge_batch(current: Store | None, batch: RunBatch, dedupe_reviews: bool = False) -> Store:
+    """The store after merging a batch onto ``current``, or the store the batch
+    alone builds when ``current`` is None. Nothing is ever deleted."""
     append = append_reviews_deduplicated if dedupe_reviews else append_reviews
+
+    def cur(name):
+        return None if current is None else getattr(current, name)
+
     return Store(
-        pull_requests=upsert_pull_requests(current.pull_requests, batch.prs),
-        commits=insert_new_commits(current.commits, batch.commits),
-        reviews=append(current.reviews, batch.reviews),
-        weekly_code_stats=upsert_weekly_stats(current.weekly_code_stats, batch.weekly),
+        pull_requests=upsert_pull_requests(cur("pull_requests"), batch.prs),
+        commits=insert_new_commits(cur("commits"), batch.commits),
+        reviews=append(cur("reviews"), batch.reviews),
+        weekly_code_stats=upsert_weekly_stats(cur("weekly_code_stats"), batch.weekly),
     )
 
 
@@ -119,8 +127,7 @@ def build_store(
 ) -> Store:
     """The store after collecting every given run, in run-id order, onto
     ``current`` (empty by default). Lazy: nothing runs until it is used."""
-    start = current if current is not None else empty_store(spark)
-    return merge_batch(start, collect_batch(records, runs, qualify), dedupe_reviews)
+    return merge_batch(current, collect_batch(records, runs, qualify), dedupe_reviews)
 
 
 def backfill(
