@@ -394,8 +394,12 @@ def backfill_onto_legacy_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Write the seven report documents and return them as written."""
+    # The seven reports share one store: write it once and read it back, so
+    # the collection work runs once instead of once per report.
+    store_folder = fresh_work_folder(spark, "store")
+    write_store(_store(spark, folder), store_folder)
     target = fresh_work_folder(spark, "reports")
-    _export(_store(spark, folder), target)
+    _export(read_store(spark, store_folder), target)
     return read_exported_reports(spark, target)
 
 
