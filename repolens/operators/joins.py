@@ -6,7 +6,7 @@ one repository) is always part of a PR key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repolens.functions import is_bot, seconds_between
@@ -48,20 +48,24 @@ def reviews_of_collected_prs(reviews: DataFrame, prs_in_window: DataFrame) -> Da
     return reviews.join(kept, ["run_id", "pr_number"], "left_semi")
 
 
+def _eligible(reviews: DataFrame) -> DataFrame:
+    return reviews.where(~is_bot("reviewer") & F.col("state").isin(*ELIGIBLE_STATES))
+
+
+def _not_self_review() -> Column:
+    return (F.col("author") == F.lit("")) | (F.col("reviewer") != F.col("author"))
+
+
 def eligible_reviews(reviews: DataFrame, prs: DataFrame) -> DataFrame:
     """Stored reviews that count for turnaround, with their PR's ``created_at``:
     human reviewer, a real review state, not by the PR's author, and attached to
     a stored PR. Filters run before the join; the author test is the join's
     residual condition. Rows keep their multiplicity."""
-    candidates = reviews.where(
-        ~is_bot("reviewer") & F.col("state").isin(*ELIGIBLE_STATES)
-    )
     pr_side = prs.select(
         "repo", F.col("number").alias("pr_number"), "author", "created_at"
     )
-    joined = candidates.join(pr_side, ["repo", "pr_number"])
-    not_self = (F.col("author") == F.lit("")) | (F.col("reviewer") != F.col("author"))
-    return joined.where(not_self).select(
+    joined = _eligible(reviews).join(pr_side, ["repo", "pr_number"])
+    return joined.where(_not_self_review()).select(
         "repo", "pr_number", "reviewer", "submitted_at", "state", "created_at"
     )
 
@@ -70,13 +74,16 @@ def first_review_per_pr(eligible: DataFrame) -> DataFrame:
     """Earliest eligible review per PR and the wait since creation.
 
     ``first_review_at`` is null when any eligible review of the PR lacks a time:
-    such a review sorts first, so the PR leaves the averages. Grouping on the
-    join key reuses the join's partitioning, so no second shuffle runs."""
+    such a review sorts first, so the PR leaves the averages."""
     grouped = eligible.groupBy("repo", "pr_number", "created_at").agg(
         F.min("submitted_at").alias("earliest"),
         F.count(F.lit(1)).alias("n"),
         F.count("submitted_at").alias("n_timed"),
     )
+    return _first_review(grouped)
+
+
+def _first_review(grouped: DataFrame) -> DataFrame:
     first = F.when(F.col("n") == F.col("n_timed"), F.col("earliest"))
     return grouped.select(
         "repo",
@@ -86,6 +93,29 @@ def first_review_per_pr(eligible: DataFrame) -> DataFrame:
     )
 
 
+def first_eligible_reviews(reviews: DataFrame, prs: DataFrame) -> DataFrame:
+    """``first_review_per_pr`` over the eligible reviews of stored PRs, with
+    reviews pre-aggregated per ``(repo, pr_number, reviewer)`` before the join.
+
+    The join then sees at most one row per reviewer of a PR, however many
+    times reviews were collected, so a PR with a flood of reviews neither
+    ships them all nor lands them in one task; the partial aggregation
+    collapses them map-side."""
+    per_reviewer = _eligible(reviews).groupBy("repo", "pr_number", "reviewer").agg(
+        F.min("submitted_at").alias("earliest"),
+        F.count(F.lit(1)).alias("n"),
+        F.count("submitted_at").alias("n_timed"),
+    )
+    pr_side = prs.select("repo", F.col("number").alias("pr_number"), "author", "created_at")
+    joined = per_reviewer.join(pr_side, ["repo", "pr_number"]).where(_not_self_review())
+    grouped = joined.groupBy("repo", "pr_number", "created_at").agg(
+        F.min("earliest").alias("earliest"),
+        F.sum("n").alias("n"),
+        F.sum("n_timed").alias("n_timed"),
+    )
+    return _first_review(grouped)
+
+
 def dense_heatmap(spark: SparkSession, cells: DataFrame) -> DataFrame:
     """Zero-fill weekday-by-hour counts to all 168 cells with display intensity.
 

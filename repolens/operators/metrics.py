@@ -24,7 +24,7 @@ from repolens.functions import (
     tenths_of_ratio,
     week_label,
 )
-from repolens.operators.joins import eligible_reviews, first_review_per_pr
+from repolens.operators.joins import first_eligible_reviews
 from repolens.operators.ranking import rank_all, top_k, top_k_per_group
 
 # ---------------------------------------------------------------- lead time
@@ -213,8 +213,8 @@ def top_pr_authors(prs: DataFrame, k: int = 20) -> DataFrame:
 
 
 def review_waits(prs: DataFrame, reviews: DataFrame) -> DataFrame:
-    """``first_review_per_pr`` over the eligible reviews of stored PRs."""
-    return first_review_per_pr(eligible_reviews(reviews, prs))
+    """First eligible review of every stored PR and the wait since creation."""
+    return first_eligible_reviews(reviews, prs)
 
 
 def review_turnaround_by_repo(prs: DataFrame, reviews: DataFrame) -> DataFrame:

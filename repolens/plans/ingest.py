@@ -79,11 +79,10 @@ def windowed_pull_requests(pr_records: DataFrame, runs: DataFrame, qualify: bool
 def collected_reviews(review_records: DataFrame, runs: DataFrame, qualify: bool = False) -> DataFrame:
     """The runs' review rows without landing copies.
 
-    Rows are hash-partitioned on ``(run_id, pr_number)`` before copies are
-    dropped: that one shuffle also serves the review counts and the match to
-    each run's PRs, which are keyed the same way."""
+    Copies are dropped on the whole row, with map-side combining, so a PR
+    with very many reviews still spreads over many tasks."""
     rows = normalize_reviews(_of_runs(review_records, runs.select("run_id")), qualify)
-    return drop_landing_copies(rows.repartition("run_id", "pr_number"))
+    return drop_landing_copies(rows)
 
 
 def collect_batch(records: LandedRecords, runs: DataFrame, qualify: bool = False) -> RunBatch:
