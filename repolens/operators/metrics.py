@@ -243,3 +243,45 @@ def review_turnaround_overall(by_repo: DataFrame) -> DataFrame:
     return agg.select(
         F.coalesce(round_half_up_tenths(overall), F.lit(0.0)).alias("avg_hours")
     )
+
+
+def review_turnaround_by_week(prs: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Mean wait to the first eligible review per repository and week label of
+    PR creation, hours to one decimal, with the number of PRs behind each
+    figure: the trend behind ``review_turnaround_by_repo``."""
+    waits = review_waits(prs, reviews).where(F.col("wait_seconds").isNotNull())
+    created = prs.select("repo", "number", week_label("created_at").alias("week"))
+    per_pr = waits.join(created, ["repo", "number"])
+    agg = per_pr.groupBy("repo", "week").agg(
+        F.sum("wait_seconds").alias("total"), F.count(F.lit(1)).alias("prs")
+    )
+    return agg.select(
+        "repo",
+        "week",
+        "prs",
+        round_half_up_tenths(tenths_of_mean(F.col("total"), F.col("prs"))).alias("avg_hours"),
+    ).orderBy("repo", "week")
+
+
+def lead_time_percentiles_by_repo(
+    prs: DataFrame, percentiles=(0.5, 0.9), accuracy: int = 10_000
+) -> DataFrame:
+    """Median and 90th-percentile lead time per repository, in hours.
+
+    ``percentile_approx`` keeps a bounded sketch per repository, so a hot
+    repository never gathers its lead times in one place; with at most
+    ``accuracy`` merged PRs per repository the result is the exact
+    nearest-rank value."""
+    lead = pr_lead_times(prs)
+    agg = lead.groupBy("repo").agg(
+        F.count(F.lit(1)).alias("merged"),
+        F.percentile_approx("lead_seconds", list(percentiles), accuracy).alias("p"),
+    )
+    return agg.select(
+        "repo",
+        "merged",
+        *[
+            (F.col("p")[i] / F.lit(3600.0)).alias(f"p{round(q * 100)}_hours")
+            for i, q in enumerate(percentiles)
+        ],
+    ).orderBy("repo")

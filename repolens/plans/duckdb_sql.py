@@ -306,6 +306,12 @@ REVIEW_TURNAROUND_BY_REPO_SQL = _with("SELECT repo, avg_hours FROM turnaround OR
 REVIEW_TURNAROUND_OVERALL_SQL = _with(
     "SELECT coalesce(floor(avg(avg_hours) * 10 + 0.5) / 10, 0.0) AS avg_hours FROM turnaround"
 )
+REVIEW_TURNAROUND_BY_WEEK_SQL = _with(
+    """SELECT f.repo, strftime(p.created_at, '%Y-W%W') AS week, count(*) AS prs,
+       floor(avg(f.wait_seconds) / 3600 * 10 + 0.5) / 10 AS avg_hours
+FROM first_review f JOIN store_prs p ON p.repo = f.repo AND p.number = f.number
+WHERE f.wait_seconds IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"""
+)
 SUMMARY_REPORT_SQL = _with(
     """SELECT (SELECT count(*) FROM store_prs) AS pr_count,
        (SELECT count(*) FROM store_commits) AS commit_count,
@@ -433,4 +439,5 @@ QUERIES = {
     "first_review_per_pr": FIRST_REVIEW_PER_PR_SQL,
     "review_turnaround_by_repo": REVIEW_TURNAROUND_BY_REPO_SQL,
     "review_turnaround_overall": REVIEW_TURNAROUND_OVERALL_SQL,
+    "review_turnaround_by_week": REVIEW_TURNAROUND_BY_WEEK_SQL,
 }

@@ -286,6 +286,17 @@ def review_turnaround_overall(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.review_turnaround_overall(by_repo)
 
 
+def review_turnaround_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean wait to first eligible review per repository and creation week."""
+    store = _store(spark, folder)
+    return metrics.review_turnaround_by_week(store.pull_requests, store.reviews)
+
+
+def lead_time_percentiles_by_repo(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 90th-percentile lead time to merge per repository."""
+    return metrics.lead_time_percentiles_by_repo(_store(spark, folder).pull_requests)
+
+
 # ---------------------------------------------------------------- reports
 
 

@@ -195,3 +195,40 @@ def test_recent_weeks_are_the_latest_three_with_commits(spark):
         ("c", "2026-03-02 00:00:00"), ("d", "2027-01-04 00:00:00"), ("e", "2027-01-05 00:00:00")]]
     got = rows(metrics.recent_weekly_commits(make_store(spark, commits=commits).commits))
     assert got == [("2026-W05", 1), ("2026-W09", 1), ("2027-W01", 2)]
+
+
+def test_review_turnaround_by_week_groups_by_creation_week(spark):
+    from datetime import timedelta
+
+    prs = [(1, "r", "", "x", ts("2026-01-05 00:00:00"), None, 0),
+           (2, "r", "", "x", ts("2026-01-06 00:00:00"), None, 0),
+           (3, "r", "", "x", ts("2026-01-12 00:00:00"), None, 0),
+           (4, "r", "", "x", ts("2026-01-12 00:00:00"), None, 0)]
+    reviews = [(1, "r", "bob", ts("2026-01-05 00:00:00") + timedelta(hours=1), "APPROVED"),
+               (2, "r", "bob", ts("2026-01-06 00:00:00") + timedelta(hours=2), "APPROVED"),
+               (3, "r", "bob", ts("2026-01-12 00:00:00") + timedelta(minutes=15), "APPROVED"),
+               (4, "r", "bob", None, "COMMENTED")]
+    store = make_store(spark, prs=prs, reviews=reviews)
+    got = rows(metrics.review_turnaround_by_week(store.pull_requests, store.reviews))
+    assert got == [("r", "2026-W01", 2, 1.5), ("r", "2026-W02", 1, 0.3)]
+
+
+def test_lead_time_percentiles_match_nearest_rank(spark):
+    import math
+    import random
+    from datetime import timedelta
+
+    rng = random.Random(7)
+    t0 = ts("2026-01-01 00:00:00")
+    leads = {"a": [rng.randint(-3600, 900_000) for _ in range(301)], "b": [7200]}
+    prs = [(i, repo, "", "x", t0, t0 + timedelta(seconds=s), 0)
+           for repo, values in leads.items() for i, s in enumerate(values)]
+    prs.append((999, "a", "", "x", t0, None, 0))
+    got = {r["repo"]: r for r in metrics.lead_time_percentiles_by_repo(
+        make_store(spark, prs=prs).pull_requests).collect()}
+    for repo, values in leads.items():
+        ordered = sorted(values)
+        for q, col in ((0.5, "p50_hours"), (0.9, "p90_hours")):
+            want = ordered[max(0, math.ceil(q * len(ordered)) - 1)] / 3600.0
+            assert got[repo][col] == want
+        assert got[repo]["merged"] == len(values)
