@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,12 +41,16 @@ from repolens.sources.store import Store, read_store, table_row_counts, write_st
 
 @dataclass(frozen=True)
 class RunBatch:
-    """What a set of runs adds to each stored table, with arrival keys."""
+    """What a set of runs adds to each stored table, with arrival keys.
+
+    ``shared`` lists the intermediate results that several tables read; a
+    caller that writes the tables as separate jobs persists them first."""
 
     prs: DataFrame
     commits: DataFrame
     reviews: DataFrame
     weekly: DataFrame
+    shared: tuple[DataFrame, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -97,6 +102,7 @@ def collect_batch(records: LandedRecords, runs: DataFrame, qualify: bool = False
         weekly=normalize_code_frequency(
             _of_runs(records.code_frequency_responses, run_ids), qualify
         ),
+        shared=(prs, reviews),
     )
 
 
@@ -129,6 +135,30 @@ def build_store(
     return merge_batch(current, collect_batch(records, runs, qualify), dedupe_reviews)
 
 
+def write_collected_store(
+    records: LandedRecords,
+    runs: DataFrame,
+    folder: str,
+    current: Store | None = None,
+    qualify: bool = False,
+    dedupe_reviews: bool = False,
+) -> None:
+    """Collect ``runs`` onto ``current`` and write the four tables to ``folder``.
+
+    The windowed PRs and the deduplicated reviews feed both the PR table (as
+    review counts) and the review table; they are persisted, memory first and
+    spilling to disk, so the four table writes do not shuffle them twice. A
+    lost executor's blocks are recomputed from the lineage."""
+    batch = collect_batch(records, runs, qualify)
+    for df in batch.shared:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_store(merge_batch(current, batch, dedupe_reviews), folder)
+    finally:
+        for df in batch.shared:
+            df.unpersist()
+
+
 def backfill(
     spark: SparkSession,
     landing: Landing,
@@ -138,8 +168,9 @@ def backfill(
 ) -> DataFrame:
     """Build the store from every landed run, write it to ``store_folder`` and
     return one row per table with its row count."""
-    store = build_store(spark, LandedRecords.of(landing), landing.runs, qualify, dedupe_reviews)
-    write_store(store, store_folder)
+    write_collected_store(
+        LandedRecords.of(landing), landing.runs, store_folder, None, qualify, dedupe_reviews
+    )
     return table_row_counts(read_store(spark, store_folder))
 
 
@@ -171,8 +202,7 @@ def collect_run(
         ]
     )
     current = read_store(spark, current_folder)
-    store = build_store(spark, records, run, qualify, dedupe_reviews, current=current)
-    write_store(store, out_folder)
+    write_collected_store(records, run, out_folder, current, qualify, dedupe_reviews)
     return table_row_counts(read_store(spark, out_folder))
 
 

@@ -27,7 +27,7 @@ from repolens.plans import ingest, reports
 from repolens.session import fresh_work_folder, use_utc
 from repolens.sources.export import export_reports as _export, read_exported_reports
 from repolens.sources.records import Landing
-from repolens.sources.store import Store, read_store, scan_weekly_code_stats, write_store
+from repolens.sources.store import Store, read_store, scan_weekly_code_stats
 from repolens.streaming import commits as commit_stream
 from repolens.streaming import refresh
 
@@ -360,8 +360,9 @@ def backfill_store_qualified(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_and_scan_store(spark: SparkSession, folder: str) -> DataFrame:
     """Write the store, scan it back and return weekly stats by week."""
+    landing = _landing(spark, folder)
     target = fresh_work_folder(spark, "store")
-    write_store(_store(spark, folder), target)
+    ingest.write_collected_store(ingest.LandedRecords.of(landing), landing.runs, target)
     return scan_weekly_code_stats(spark, target)
 
 
@@ -372,7 +373,7 @@ def collect_run(spark: SparkSession, folder: str, run_id: int | None = None) ->
     r = run_id if run_id is not None else _latest_run_id(landing)
     before = landing.runs.where(F.col("run_id") < F.lit(r))
     current = fresh_work_folder(spark, "store")
-    write_store(ingest.build_store(spark, ingest.LandedRecords.of(landing), before), current)
+    ingest.write_collected_store(ingest.LandedRecords.of(landing), before, current)
     return ingest.collect_run(spark, landing, r, current, fresh_work_folder(spark, "store"))
 
 
@@ -394,11 +395,8 @@ def backfill_onto_legacy_store(spark: SparkSession, folder: str) -> DataFrame:
     legacy = fresh_work_folder(spark, "store")
     ingest.migrate_legacy_store(spark, landing.legacy_pull_requests, landing.legacy_reviews, legacy)
     current = read_store(spark, legacy)
-    store = ingest.build_store(
-        spark, ingest.LandedRecords.of(landing), landing.runs, current=current
-    )
     target = fresh_work_folder(spark, "store")
-    write_store(store, target)
+    ingest.write_collected_store(ingest.LandedRecords.of(landing), landing.runs, target, current)
     prs = read_store(spark, target).pull_requests
     return prs.select("repo", "number", "title", "author", "created_at", "merged_at", "review_count")
 
@@ -407,8 +405,9 @@ def export_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Write the seven report documents and return them as written."""
     # The seven reports share one store: write it once and read it back, so
     # the collection work runs once instead of once per report.
+    landing = _landing(spark, folder)
     store_folder = fresh_work_folder(spark, "store")
-    write_store(_store(spark, folder), store_folder)
+    ingest.write_collected_store(ingest.LandedRecords.of(landing), landing.runs, store_folder)
     target = fresh_work_folder(spark, "reports")
     _export(read_store(spark, store_folder), target)
     return read_exported_reports(spark, target)

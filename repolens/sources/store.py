@@ -7,6 +7,7 @@ never overwritten while it is read; a refresh writes the next version beside it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,10 +45,18 @@ def empty_store(spark: SparkSession) -> Store:
 
 
 def write_store(store: Store, folder: str, mode: str = "overwrite") -> None:
-    """Write the four tables under ``folder`` with their fixed schemas."""
-    for name, df in store.tables().items():
+    """Write the four tables under ``folder`` with their fixed schemas.
+
+    The four writes are independent jobs, so they are submitted together and
+    share the cluster instead of waiting for one another."""
+
+    def write(item):
+        name, df = item
         conform(df, name).write.mode(mode).parquet(f"{folder}/{name}")
 
+    with ThreadPoolExecutor(max_workers=len(STORE_TABLES)) as pool:
+        list(pool.map(write, store.tables().items()))
+
 
 def read_store(spark: SparkSession, folder: str) -> Store:
     """Scan the four tables with declared schemas. A missing folder or table is

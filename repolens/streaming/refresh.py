@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.plans.ingest import LandedRecords, build_store
+from repolens.plans.ingest import LandedRecords, write_collected_store
 from repolens.schemas import COLLECTION_RUNS
-from repolens.sources.store import Store, empty_store, read_store, table_row_counts, write_store
+from repolens.sources.store import Store, empty_store, read_store, table_row_counts
 from repolens.streaming.versions import VersionLog
 
 
@@ -32,19 +32,20 @@ def _records_between(records: LandedRecords, low: int, high: int) -> LandedRecor
 
 
 def refresh_batch(
-    spark: SparkSession,
     records: LandedRecords,
     runs: DataFrame,
     current: Store,
+    folder: str,
     qualify: bool = False,
-) -> Store | None:
-    """The store after collecting the manifest rows ``runs`` onto ``current``,
-    or None when ``runs`` is empty."""
+) -> bool:
+    """Collect the manifest rows ``runs`` onto ``current`` and write the new
+    store to ``folder``; False when ``runs`` is empty."""
     bounds = runs.agg(F.min("run_id").alias("lo"), F.max("run_id").alias("hi")).first()
     if bounds["lo"] is None:
-        return None
+        return False
     limited = _records_between(records, bounds["lo"], bounds["hi"])
-    return build_store(spark, limited, runs, qualify, dedupe_reviews=True, current=current)
+    write_collected_store(limited, runs, folder, current, qualify, dedupe_reviews=True)
+    return True
 
 
 def start_refresh(
@@ -71,11 +72,8 @@ def start_refresh(
             current = read_store(spark, initial_store)
         else:
             current = empty_store(spark)
-        store = refresh_batch(spark, records, batch, current, qualify)
-        if store is None:
-            return
-        write_store(store, versions.folder(epoch))
-        versions.record(epoch)
+        if refresh_batch(records, batch, current, versions.folder(epoch), qualify):
+            versions.record(epoch)
 
     reader = spark.readStream.schema(COLLECTION_RUNS).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
