@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from repolens.plans.ingest import LandedRecords, write_collected_store
 from repolens.schemas import COLLECTION_RUNS
-from repolens.sources.store import Store, empty_store, read_store, table_row_counts
+from repolens.sources.store import Store, read_store, table_row_counts
 from repolens.streaming.versions import VersionLog
 
 
@@ -34,7 +34,7 @@ def _records_between(records: LandedRecords, low: int, high: int) -> LandedRecor
 def refresh_batch(
     records: LandedRecords,
     runs: DataFrame,
-    current: Store,
+    current: Store | None,
     folder: str,
     qualify: bool = False,
 ) -> bool:
@@ -65,13 +65,8 @@ def start_refresh(
     versions = VersionLog(spark, store_root)
 
     def apply_runs(batch: DataFrame, epoch: int) -> None:
-        previous = versions.latest(before=epoch)
-        if previous is not None:
-            current = read_store(spark, previous)
-        elif initial_store is not None:
-            current = read_store(spark, initial_store)
-        else:
-            current = empty_store(spark)
+        previous = versions.latest(before=epoch) or initial_store
+        current = read_store(spark, previous) if previous is not None else None
         if refresh_batch(records, batch, current, versions.folder(epoch), qualify):
             versions.record(epoch)
 
