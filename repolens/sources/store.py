@@ -35,15 +35,6 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
 
 
-def empty_store(spark: SparkSession) -> Store:
-    return Store(
-        **{
-            name: spark.createDataFrame([], STORE_SCHEMAS[name])
-            for name in STORE_TABLES
-        }
-    )
-
-
 def write_store(store: Store, folder: str, mode: str = "overwrite") -> None:
     """Write the four tables under ``folder`` with their fixed schemas.
 

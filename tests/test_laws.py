@@ -93,3 +93,13 @@ def test_turnaround_overall_is_the_unweighted_mean(spark, folder):
 
     expected = math.floor(sum(round(v * 10) for v in by_repo) / len(by_repo) + 0.5) / 10 if by_repo else 0.0
     assert overall == expected
+
+
+def test_pre_aggregated_first_review_equals_the_row_form(spark, folder):
+    from repolens.operators import joins
+
+    store = ingest.build_store(spark, ingest.LandedRecords.of(Landing(spark, folder)), Landing(spark, folder).runs)
+    rows = joins.first_review_per_pr(joins.eligible_reviews(store.reviews, store.pull_requests))
+    fast = joins.first_eligible_reviews(store.reviews, store.pull_requests)
+    assert rows.count() > 0
+    assert rows.exceptAll(fast).count() == 0 and fast.exceptAll(rows).count() == 0
