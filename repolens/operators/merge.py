@@ -7,9 +7,12 @@ position. Because first-wins and last-wins only compare ``seq``, merging many
 runs at once equals merging them one after another in run-id order, and pages
 that landed twice change nothing.
 
-Where the current rows cannot change (first wins), only their keys are
-shuffled: new keys are found with an anti join and appended. ``current`` may
-be None for a store built from nothing, which leaves those joins out.
+Merging a batch onto a large stored table never shuffles the stored table:
+the batch's keys split it, by a semi and an anti join, into the rows the batch
+touches and the rows it leaves alone. Spark broadcasts the keys when their
+measured size allows, so the stored table is only scanned, and only the
+touched rows are aggregated with the batch. ``current`` may be None for a
+store built from nothing, which leaves those joins out.
 """
 
 from __future__ import annotations
@@ -29,6 +32,20 @@ REVIEW_SEQ = (
 WEEKLY_SEQ = (("run_id", LongType()), ("position", IntegerType()))
 
 REVIEW_DEDUPE_KEY = ["repo", "pr_number", "reviewer", "submitted_at"]
+PR_COLUMNS = ["number", "repo", "title", "author", "created_at", "merged_at", "review_count"]
+
+
+# At most this many batch keys are shipped to every task of a merge. Above it
+# the merge joins by shuffling both sides instead.
+BROADCAST_KEY_ROWS = 500_000
+
+
+def batch_keys(keys: DataFrame) -> DataFrame:
+    """The keys a batch touches, marked for broadcast when a count proves there
+    are at most ``BROADCAST_KEY_ROWS``; otherwise left to a shuffled join. The
+    count stops as soon as the bound is passed."""
+    n = keys.limit(BROADCAST_KEY_ROWS + 1).count()
+    return F.broadcast(keys) if n <= BROADCAST_KEY_ROWS else keys
 
 
 def arrival_seq(fields) -> Column:
@@ -45,14 +62,7 @@ def stored_seq(fields) -> Column:
     ).alias("seq")
 
 
-def upsert_pull_requests(current: DataFrame | None, candidates: DataFrame) -> DataFrame:
-    """One row per ``(repo, number)``: ``title`` and ``created_at`` from the
-    earliest row, ``author``, ``merged_at`` and ``review_count`` from the
-    latest, even when its ``merged_at`` is null."""
-    values = ["repo", "number", "title", "author", "created_at", "merged_at", "review_count"]
-    rows = candidates.select(*values, arrival_seq(PR_SEQ))
-    if current is not None:
-        rows = current.select(*values, stored_seq(PR_SEQ)).unionByName(rows)
+def _first_and_last_pr(rows: DataFrame) -> DataFrame:
     merged = rows.groupBy("repo", "number").agg(
         F.min_by(F.struct("title", "created_at"), "seq").alias("first"),
         F.max_by(F.struct("author", "merged_at", "review_count"), "seq").alias("last"),
@@ -68,6 +78,22 @@ def upsert_pull_requests(current: DataFrame | None, candidates: DataFrame) -> Da
     )
 
 
+def upsert_pull_requests(current: DataFrame | None, candidates: DataFrame) -> DataFrame:
+    """One row per ``(repo, number)``: ``title`` and ``created_at`` from the
+    earliest row, ``author``, ``merged_at`` and ``review_count`` from the
+    latest, even when its ``merged_at`` is null."""
+    values = ["repo", "number", "title", "author", "created_at", "merged_at", "review_count"]
+    new = candidates.select(*values, arrival_seq(PR_SEQ))
+    if current is None:
+        return _first_and_last_pr(new)
+    key = ["repo", "number"]
+    keys = batch_keys(candidates.select(*key).distinct())
+    touched = current.join(keys, key, "left_semi").select(*values, stored_seq(PR_SEQ))
+    untouched = current.join(keys, key, "left_anti")
+    merged = _first_and_last_pr(touched.unionByName(new))
+    return untouched.select(*PR_COLUMNS).unionByName(merged)
+
+
 def insert_new_commits(current: DataFrame | None, candidates: DataFrame) -> DataFrame:
     """One row per ``sha``; the first landing wins and a stored commit is never
     changed. A commit shared by a fork belongs to the repository landed first."""
@@ -77,7 +103,8 @@ def insert_new_commits(current: DataFrame | None, candidates: DataFrame) -> Data
     first = first.select("sha", "c.repo", "c.author", "c.committed_at")
     if current is None:
         return first
-    new = first.join(current.select("sha"), "sha", "left_anti")
+    stored = current.select("sha").join(batch_keys(first.select("sha")), "sha", "left_semi")
+    new = first.join(stored, "sha", "left_anti")
     return current.select("sha", "repo", "author", "committed_at").unionByName(new)
 
 
@@ -99,9 +126,14 @@ def append_reviews_deduplicated(current: DataFrame | None, candidates: DataFrame
     )
     if current is None:
         return first.select(*cols)
-    stored = current.select(*REVIEW_DEDUPE_KEY)
-    same_key = [first[k].eqNullSafe(stored[k]) for k in REVIEW_DEDUPE_KEY]
-    new = first.join(stored, same_key, "left_anti")
+    keys = batch_keys(first.select(*REVIEW_DEDUPE_KEY))
+    stored_keys = current.select(*REVIEW_DEDUPE_KEY)
+    touched = stored_keys.join(
+        keys, [stored_keys[k].eqNullSafe(keys[k]) for k in REVIEW_DEDUPE_KEY], "left_semi"
+    )
+    new = first.join(
+        touched, [first[k].eqNullSafe(touched[k]) for k in REVIEW_DEDUPE_KEY], "left_anti"
+    )
     return current.select(*cols).unionByName(new.select(*cols))
 
 
@@ -114,5 +146,6 @@ def upsert_weekly_stats(current: DataFrame | None, candidates: DataFrame) -> Dat
     last = last.select("week_ts", "repo", "v.additions", "v.deletions")
     if current is None:
         return last
-    kept = current.join(last.select("repo", "week_ts"), ["repo", "week_ts"], "left_anti")
+    keys = batch_keys(last.select("repo", "week_ts"))
+    kept = current.join(keys, ["repo", "week_ts"], "left_anti")
     return kept.select("week_ts", "repo", "additions", "deletions").unionByName(last)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from repolens.functions import week_label
-from repolens.operators.merge import COMMIT_SEQ, arrival_seq
+from repolens.operators.merge import COMMIT_SEQ, arrival_seq, batch_keys
 from repolens.operators.normalize import normalize_commits
 from repolens.schemas import COMMIT_RECORDS, COMMITS
 from repolens.streaming.versions import VersionLog
@@ -45,13 +45,15 @@ def merge_commit_batch(state: DataFrame, weekly: DataFrame, records: DataFrame):
     best = rows.groupBy("sha").agg(
         F.min_by("c", "seq").alias("c"), F.min("seq").alias("seq")
     )
-    stored = state.select(
+    # The batch's shas pick out the stored rows they may replace; the state
+    # itself is scanned, never shuffled, when the batch keys are broadcast.
+    stored = state.join(batch_keys(best.select("sha")), "sha", "left_semi").select(
         "sha", F.col("seq").alias("old_seq"), F.col("committed_at").alias("old_time")
     )
     changed = best.join(stored, "sha", "left").where(
         F.col("old_seq").isNull() | (F.col("seq") < F.col("old_seq"))
     )
-    new_state = state.join(changed.select("sha"), "sha", "left_anti").unionByName(
+    new_state = state.join(batch_keys(changed.select("sha")), "sha", "left_anti").unionByName(
         changed.select("sha", "c.repo", "c.author", "c.committed_at", "seq")
     )
     added = changed.select(week_label("c.committed_at").alias("week"), F.lit(1).alias("d"))
