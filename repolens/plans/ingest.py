@@ -73,6 +73,8 @@ class LandedRecords:
 
 
 def _of_runs(records: DataFrame, run_ids: DataFrame) -> DataFrame:
+    """Records of the given runs only: a run still landing has no manifest row
+    yet, so its pages are not collected."""
     return records.join(run_ids, "run_id", "left_semi")
 
 
@@ -123,7 +125,6 @@ def merge_batch(current: Store | None, batch: RunBatch, dedupe_reviews: bool = F
 
 
 def build_store(
-    spark: SparkSession,
     records: LandedRecords,
     runs: DataFrame,
     qualify: bool = False,
@@ -131,7 +132,8 @@ def build_store(
     current: Store | None = None,
 ) -> Store:
     """The store after collecting every given run, in run-id order, onto
-    ``current`` (empty by default). Lazy: nothing runs until it is used."""
+    ``current`` (nothing by default). Built from nothing it is lazy; merging
+    onto a current store first counts the batch's keys to choose its joins."""
     return merge_batch(current, collect_batch(records, runs, qualify), dedupe_reviews)
 
 

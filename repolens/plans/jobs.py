@@ -42,7 +42,7 @@ def _landing(spark: SparkSession, folder: str) -> Landing:
 def _store(spark: SparkSession, folder: str, qualify: bool = False, dedupe: bool = False) -> Store:
     landing = _landing(spark, folder)
     records = ingest.LandedRecords.of(landing)
-    return ingest.build_store(spark, records, landing.runs, qualify, dedupe)
+    return ingest.build_store(records, landing.runs, qualify, dedupe)
 
 
 def _windowed_prs(landing: Landing) -> DataFrame:
@@ -322,7 +322,7 @@ def run_summary(spark: SparkSession, folder: str, run_id: int | None = None) ->
     landing = _landing(spark, folder)
     r = run_id if run_id is not None else _latest_run_id(landing)
     upto = landing.runs.where(F.col("run_id") <= F.lit(r))
-    store = ingest.build_store(spark, ingest.LandedRecords.of(landing), upto)
+    store = ingest.build_store(ingest.LandedRecords.of(landing), upto)
     this_run = landing.runs.where(F.col("run_id") == F.lit(r))
     prs = ingest.windowed_pull_requests(
         landing.pr_records.where(F.col("run_id") == F.lit(r)), this_run

@@ -63,6 +63,6 @@ def test_export_job_on_the_sample_landing(spark, data_dir):
         pytest.skip(f"{folder} is missing")
     got = {r["report"]: json.loads(r["document"]) for r in jobs.export_reports(spark, folder).collect()}
     landing = Landing(spark, folder)
-    store = ingest.build_store(spark, ingest.LandedRecords.of(landing), landing.runs)
+    store = ingest.build_store(ingest.LandedRecords.of(landing), landing.runs)
     assert got["summary"] == as_json(reports.summary_report(store).first())
     assert got["contributors"] == as_json(reports.contributors_report(store).first())

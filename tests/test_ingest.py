@@ -143,7 +143,7 @@ def small_landing(spark):
 
 def test_store_from_a_small_landing(spark):
     manifest, records = small_landing(spark)
-    store = ingest.build_store(spark, records, manifest)
+    store = ingest.build_store(records, manifest)
     prs = [tuple(r) for r in store.pull_requests.orderBy("number").collect()]
     assert prs == [(1, "r", "first", "alice", datetime(2026, 2, 1), None, 0)]
     commits = sorted((r["sha"], r["author"]) for r in store.commits.collect())
@@ -151,10 +151,10 @@ def test_store_from_a_small_landing(spark):
     assert store.reviews.count() == 3
     weekly = sorted(tuple(r) for r in store.weekly_code_stats.collect())
     assert weekly == [(100, "r", 7, 7), (200, "r", 3, 3)]
-    qualified = ingest.build_store(spark, records, manifest, qualify=True)
+    qualified = ingest.build_store(records, manifest, qualify=True)
     assert qualified.pull_requests.count() == 2
     assert qualified.weekly_code_stats.count() == 3
-    assert ingest.build_store(spark, records, manifest, dedupe_reviews=True).reviews.count() == 2
+    assert ingest.build_store(records, manifest, dedupe_reviews=True).reviews.count() == 2
 
 
 def test_review_counts_come_from_the_same_run(spark):
@@ -166,14 +166,14 @@ def test_review_counts_come_from_the_same_run(spark):
 
 def test_collecting_runs_one_by_one_equals_a_backfill(spark, scratch):
     manifest, records = small_landing(spark)
-    whole = ingest.build_store(spark, records, manifest)
+    whole = ingest.build_store(records, manifest)
     folder = f"{scratch}/v0"
-    write_store(ingest.build_store(spark, records, manifest.where("run_id < 2")), folder)
+    write_store(ingest.build_store(records, manifest.where("run_id < 2")), folder)
     for r in (2, 3):
         current = read_store(spark, folder)
         nxt = f"{scratch}/v{r}"
         write_store(
-            ingest.build_store(spark, records, manifest.where(F.col("run_id") == r), current=current),
+            ingest.build_store(records, manifest.where(F.col("run_id") == r), current=current),
             nxt,
         )
         folder = nxt
@@ -186,10 +186,10 @@ def test_collecting_runs_one_by_one_equals_a_backfill(spark, scratch):
 
 def test_replaying_a_run_changes_nothing_but_reviews(spark, scratch):
     manifest, records = small_landing(spark)
-    write_store(ingest.build_store(spark, records, manifest), f"{scratch}/a")
+    write_store(ingest.build_store(records, manifest), f"{scratch}/a")
     current = read_store(spark, f"{scratch}/a")
     last = manifest.where("run_id = 3")
-    write_store(ingest.build_store(spark, records, last, current=current), f"{scratch}/b")
+    write_store(ingest.build_store(records, last, current=current), f"{scratch}/b")
     replayed = read_store(spark, f"{scratch}/b")
     for name in ("pull_requests", "commits", "weekly_code_stats"):
         a, b = getattr(current, name), getattr(replayed, name)

@@ -80,8 +80,8 @@ def test_repartitioned_and_shuffled_input_gives_the_same_store(spark, folder):
             )
         ]
     )
-    a = ingest.build_store(spark, records, landing.runs)
-    b = ingest.build_store(spark, shuffled, landing.runs.repartition(3))
+    a = ingest.build_store(records, landing.runs)
+    b = ingest.build_store(shuffled, landing.runs.repartition(3))
     for name in ("pull_requests", "commits", "reviews", "weekly_code_stats"):
         x, y = getattr(a, name), getattr(b, name)
         assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0, name
@@ -98,7 +98,7 @@ def test_turnaround_overall_is_the_unweighted_mean(spark, folder):
 def test_pre_aggregated_first_review_equals_the_row_form(spark, folder):
     from repolens.operators import joins
 
-    store = ingest.build_store(spark, ingest.LandedRecords.of(Landing(spark, folder)), Landing(spark, folder).runs)
+    store = ingest.build_store(ingest.LandedRecords.of(Landing(spark, folder)), Landing(spark, folder).runs)
     rows = joins.first_review_per_pr(joins.eligible_reviews(store.reviews, store.pull_requests))
     fast = joins.first_eligible_reviews(store.reviews, store.pull_requests)
     assert rows.count() > 0

@@ -28,7 +28,7 @@ def test_refresh_in_many_triggers_with_a_restart_equals_the_backfill(spark, scra
     # A restart finds nothing new and leaves the store as it was.
     refresh.run_refresh(spark, *args, max_files_per_trigger=1)
     final = refresh.refreshed_store(spark, f"{scratch}/store")
-    expected = ingest.build_store(spark, records, manifest, dedupe_reviews=True)
+    expected = ingest.build_store(records, manifest, dedupe_reviews=True)
     for name in ("pull_requests", "commits", "reviews", "weekly_code_stats"):
         assert same(getattr(final, name), getattr(expected, name)), name
         assert same(getattr(final, name), getattr(first_store, name)), name
@@ -45,7 +45,7 @@ def test_commit_stream_in_many_triggers_equals_first_landing(spark, scratch):
     commit_stream.run_commit_stream(spark, *args, max_files_per_trigger=1)
     commit_stream.run_commit_stream(spark, *args, max_files_per_trigger=1)
     got = commit_stream.streamed_commits(spark, f"{scratch}/state")
-    expected = ingest.build_store(spark, records, manifest).commits
+    expected = ingest.build_store(records, manifest).commits
     assert same(got, expected)
     assert same(
         commit_stream.streamed_weekly_commits(spark, f"{scratch}/state"), weekly_commits(expected)
