@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from repolens.session import ensure_checkpoint_dir
+
 
 def rank_order(name: str, count: str = "count") -> list[Column]:
     return [F.col(count).desc(), F.col(name).asc()]
@@ -45,6 +47,7 @@ def rank_all(counts: DataFrame, name: str, count: str = "count") -> DataFrame:
     rows are checkpointed first so that both uses see the same partitions; the
     offsets table has one row per partition and is broadcast."""
     spark = counts.sparkSession
+    ensure_checkpoint_dir(spark)
     order = rank_order(name, count)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = (

@@ -35,6 +35,14 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the shared folder when the context
+    has no checkpoint directory yet."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_folder(spark))
+
+
 def fresh_work_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder for one job run."""
     return f"{shared_folder(spark)}/repolens/{name}-{uuid.uuid4().hex[:12]}"
