@@ -63,18 +63,21 @@ def stored_seq(fields) -> Column:
 
 
 def _first_and_last_pr(rows: DataFrame) -> DataFrame:
+    # One aggregate per column: ``seq`` is unique within a key, so each picks
+    # the same row, and a report that does not read a column (review_count,
+    # say) lets Spark prune that aggregate and everything that feeds it.
     merged = rows.groupBy("repo", "number").agg(
-        F.min_by(F.struct("title", "created_at"), "seq").alias("first"),
-        F.max_by(F.struct("author", "merged_at", "review_count"), "seq").alias("last"),
+        *[F.min_by(c, "seq").alias(c) for c in ("title", "created_at")],
+        *[F.max_by(c, "seq").alias(c) for c in ("author", "merged_at", "review_count")],
     )
     return merged.select(
         "number",
         "repo",
-        "first.title",
-        "last.author",
-        "first.created_at",
-        "last.merged_at",
-        F.col("last.review_count").cast("long").alias("review_count"),
+        "title",
+        "author",
+        "created_at",
+        "merged_at",
+        F.col("review_count").cast("long").alias("review_count"),
     )
 
 
@@ -97,10 +100,10 @@ def upsert_pull_requests(current: DataFrame | None, candidates: DataFrame) -> Da
 def insert_new_commits(current: DataFrame | None, candidates: DataFrame) -> DataFrame:
     """One row per ``sha``; the first landing wins and a stored commit is never
     changed. A commit shared by a fork belongs to the repository landed first."""
+    seq = arrival_seq(COMMIT_SEQ)
     first = candidates.groupBy("sha").agg(
-        F.min_by(F.struct("repo", "author", "committed_at"), arrival_seq(COMMIT_SEQ)).alias("c")
+        *[F.min_by(c, seq).alias(c) for c in ("repo", "author", "committed_at")]
     )
-    first = first.select("sha", "c.repo", "c.author", "c.committed_at")
     if current is None:
         return first
     stored = current.select("sha").join(batch_keys(first.select("sha")), "sha", "left_semi")
@@ -140,10 +143,10 @@ def append_reviews_deduplicated(current: DataFrame | None, candidates: DataFrame
 def upsert_weekly_stats(current: DataFrame | None, candidates: DataFrame) -> DataFrame:
     """One row per ``(repo, week_ts)``; the latest values replace earlier ones
     and are never summed."""
+    seq = arrival_seq(WEEKLY_SEQ)
     last = candidates.groupBy("repo", "week_ts").agg(
-        F.max_by(F.struct("additions", "deletions"), arrival_seq(WEEKLY_SEQ)).alias("v")
-    )
-    last = last.select("week_ts", "repo", "v.additions", "v.deletions")
+        *[F.max_by(c, seq).alias(c) for c in ("additions", "deletions")]
+    ).select("week_ts", "repo", "additions", "deletions")
     if current is None:
         return last
     keys = batch_keys(last.select("repo", "week_ts"))
