@@ -11,6 +11,7 @@ compared with the state, by an equi-join on ``sha``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -37,25 +38,25 @@ def state_schema() -> StructType:
     return StructType(COMMITS.fields + [StructField("seq", _seq_schema())])
 
 
-def merge_commit_batch(state: DataFrame, weekly: DataFrame, records: DataFrame):
-    """New ``(state, weekly)`` after a batch of commit records."""
-    rows = normalize_commits(records).select(
-        "sha", F.struct("repo", "author", "committed_at").alias("c"), arrival_seq(COMMIT_SEQ)
-    )
-    best = rows.groupBy("sha").agg(
-        F.min_by("c", "seq").alias("c"), F.min("seq").alias("seq")
-    )
-    # The batch's shas pick out the stored rows they may replace; the state
-    # itself is scanned, never shuffled, when the batch keys are broadcast.
-    stored = state.join(batch_keys(best.select("sha")), "sha", "left_semi").select(
+def merge_commit_batch(state: DataFrame, weekly: DataFrame, best: DataFrame):
+    """New ``(state, weekly)`` after a batch whose earliest record per sha is
+    ``best`` (``sha``, ``c`` = repo, author, committed_at, and ``seq``).
+
+    The batch's shas split the state into the rows it touches and the rest,
+    with the keys broadcast behind a count check, so the state is scanned but
+    never shuffled; only touched rows are compared."""
+    keys = batch_keys(best.select("sha"))
+    touched = state.join(keys, "sha", "left_semi")
+    untouched = state.join(keys, "sha", "left_anti")
+    old = touched.select(
         "sha", F.col("seq").alias("old_seq"), F.col("committed_at").alias("old_time")
     )
-    changed = best.join(stored, "sha", "left").where(
+    changed = best.join(old, "sha", "left").where(
         F.col("old_seq").isNull() | (F.col("seq") < F.col("old_seq"))
     )
-    new_state = state.join(batch_keys(changed.select("sha")), "sha", "left_anti").unionByName(
-        changed.select("sha", "c.repo", "c.author", "c.committed_at", "seq")
-    )
+    replaced = changed.select("sha", "c.repo", "c.author", "c.committed_at", "seq")
+    kept = touched.join(changed.select("sha"), "sha", "left_anti")
+    new_state = untouched.unionByName(kept).unionByName(replaced)
     added = changed.select(week_label("c.committed_at").alias("week"), F.lit(1).alias("d"))
     removed = changed.where(F.col("old_seq").isNotNull()).select(
         week_label("old_time").alias("week"), F.lit(-1).alias("d")
@@ -71,6 +72,14 @@ def merge_commit_batch(state: DataFrame, weekly: DataFrame, records: DataFrame):
     return new_state, new_weekly
 
 
+def earliest_per_sha(records: DataFrame) -> DataFrame:
+    """Each sha's earliest normalized record of a batch, with its ``seq``."""
+    rows = normalize_commits(records).select(
+        "sha", F.struct("repo", "author", "committed_at").alias("c"), arrival_seq(COMMIT_SEQ)
+    )
+    return rows.groupBy("sha").agg(F.min_by("c", "seq").alias("c"), F.min("seq").alias("seq"))
+
+
 def start_commit_stream(
     spark: SparkSession,
     records_folder: str,
@@ -93,10 +102,15 @@ def start_commit_stream(
         else:
             state = spark.read.schema(state_schema()).parquet(f"{previous}/commits")
             weekly = spark.read.schema(WEEKLY).parquet(f"{previous}/weekly")
-        new_state, new_weekly = merge_commit_batch(state, weekly, batch)
-        out = versions.folder(epoch)
-        new_state.write.mode("overwrite").parquet(f"{out}/commits")
-        new_weekly.write.mode("overwrite").parquet(f"{out}/weekly")
+        # The batch's earliest records feed both outputs: computed once.
+        best = earliest_per_sha(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            new_state, new_weekly = merge_commit_batch(state, weekly, best)
+            out = versions.folder(epoch)
+            new_state.write.mode("overwrite").parquet(f"{out}/commits")
+            new_weekly.write.mode("overwrite").parquet(f"{out}/weekly")
+        finally:
+            best.unpersist()
         versions.record(epoch)
 
     reader = spark.readStream.schema(COMMIT_RECORDS).option("pathGlobFilter", file_glob)
