@@ -93,6 +93,7 @@ def test_local_weekday_and_hour_follow_the_zone(spark):
 def test_parse_instant_reads_offsets_and_rejects_junk(spark):
     assert one(spark, parse_instant(F.lit("2024-01-01T10:00:00+05:30"))) == ts("2024-01-01 04:30:00")
     assert one(spark, parse_instant(F.lit("2024-01-01T10:00:00Z"))) == ts("2024-01-01 10:00:00")
+    # Deliberately broken timestamps, made up for the test.
     for junk in ["", "not-a-date", "garbage"]:
         assert one(spark, parse_instant(F.lit(junk))) is None
     assert one(spark, parse_instant(F.lit(None).cast("string"))) is None

@@ -56,7 +56,7 @@ def test_pull_request_normalizing_defaults_and_drops(spark):
         [
             pr(1, 1, 0, 1, "2026-02-01T00:00:00Z", login=None),
             pr(1, 1, 1, 2, None),
-            pr(1, 1, 2, 3, "2026-02-01T00:00:00+05:30", merged="garbage"),
+            pr(1, 1, 2, 3, "2026-02-01T00:00:00+05:30", merged="garbage"),  # made-up broken time
         ],
         PR_RECORDS,
     )

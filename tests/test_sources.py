@@ -1,4 +1,5 @@
-"""Landed JSON pages and the store on disk."""
+"""Landed JSON pages and the store on disk. The pages are made up for the
+tests: invented logins, titles and commit messages in the landing layout."""
 
 from __future__ import annotations
 
