@@ -217,3 +217,25 @@ def test_legacy_tables_conform_idempotently(spark, scratch):
     assert [tuple(r) for r in counts.collect()] == [
         ("pull_requests", 1), ("commits", 0), ("reviews", 2), ("weekly_code_stats", 0)
     ]
+
+
+def test_migrating_a_migrated_store_changes_nothing(spark, scratch):
+    from repolens.schemas import LEGACY_PULL_REQUESTS, LEGACY_REVIEWS
+
+    old_prs = spark.createDataFrame(
+        [(1, 7, "r", "t", None, "2020-01-01T00:00:00Z", "2020-01-02T00:00:00Z", 2),
+         (2, 8, "007", "u", None, "2020-02-01T00:00:00Z", None, 0)],
+        LEGACY_PULL_REQUESTS,
+    ).drop("author")
+    old_reviews = spark.createDataFrame(
+        [(1, 7, "r", "bob", "2020-01-01T05:00:00Z", None), (2, 7, "r", "unknown", "", None)],
+        LEGACY_REVIEWS,
+    ).drop("state")
+    ingest.migrate_legacy_store(spark, old_prs, old_reviews, f"{scratch}/once")
+    once = read_store(spark, f"{scratch}/once")
+    ingest.migrate_legacy_store(spark, once.pull_requests, once.reviews, f"{scratch}/twice")
+    twice = read_store(spark, f"{scratch}/twice")
+    for name in ("pull_requests", "commits", "reviews", "weekly_code_stats"):
+        a, b = getattr(once, name), getattr(twice, name)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+    assert once.pull_requests.where("repo = '007'").count() == 1
