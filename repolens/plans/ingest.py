@@ -152,12 +152,15 @@ def write_collected_store(
     spilling to disk, so the four table writes do not shuffle them twice. A
     lost executor's blocks are recomputed from the lineage."""
     batch = collect_batch(records, runs, qualify)
-    for df in batch.shared:
+    # Merging onto a stored table counts the batch's keys before joining, so
+    # the batch's commits and weeks are read twice too; keep them as well.
+    kept = batch.shared + ((batch.commits, batch.weekly) if current is not None else ())
+    for df in kept:
         df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_store(merge_batch(current, batch, dedupe_reviews), folder)
     finally:
-        for df in batch.shared:
+        for df in kept:
             df.unpersist()
 
 
