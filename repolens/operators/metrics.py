@@ -18,6 +18,7 @@ from repolens.functions import (
     lead_bucket_order,
     local_hour,
     local_weekday,
+    parse_instant,
     round_half_up_tenths,
     seconds_between,
     tenths_of_mean,
@@ -285,3 +286,41 @@ def lead_time_percentiles_by_repo(
             for i, q in enumerate(percentiles)
         ],
     ).orderBy("repo")
+
+
+def open_pull_requests_at_latest_run(pr_records: DataFrame, runs: DataFrame) -> DataFrame:
+    """PRs still open in the latest collection of each repository, with how
+    long they had been open at that collection's ``as_of``, longest first.
+
+    The latest run per repository comes from the manifest alone (one row per
+    run), and only that run's records are read back; a PR listed twice on the
+    run's pages counts once. Times are parsed as in the normalizers."""
+    latest = runs.groupBy("org", "repo").agg(
+        F.max("run_id").alias("run_id"), F.max_by("as_of", "run_id").alias("as_of")
+    )
+    records = pr_records.where(
+        (F.col("state") == F.lit("open")) & parse_instant("merged_at").isNull()
+    ).join(latest.select("run_id", "as_of"), "run_id")
+    rows = records.select(
+        "org",
+        "repo",
+        "number",
+        "title",
+        F.coalesce(F.col("user.login"), F.lit("")).alias("author"),
+        parse_instant("created_at").alias("created_at"),
+        "as_of",
+        F.struct("page", "position").alias("at"),
+    ).where(F.col("created_at").isNotNull())
+    first = rows.groupBy("org", "repo", "number").agg(
+        *[F.min_by(c, "at").alias(c) for c in ("title", "author", "created_at", "as_of")]
+    )
+    open_seconds = seconds_between("created_at", "as_of")
+    return first.select(
+        "org",
+        "repo",
+        "number",
+        "title",
+        "author",
+        "created_at",
+        (open_seconds / F.lit(3600.0)).alias("open_hours"),
+    ).orderBy(F.col("open_hours").desc(), "org", "repo", "number")

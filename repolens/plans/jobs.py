@@ -297,6 +297,12 @@ def lead_time_percentiles_by_repo(spark: SparkSession, folder: str) -> DataFrame
     return metrics.lead_time_percentiles_by_repo(_store(spark, folder).pull_requests)
 
 
+def open_pull_requests_at_latest_run(spark: SparkSession, folder: str) -> DataFrame:
+    """PRs open in each repository's latest collection and how long they have been open."""
+    landing = _landing(spark, folder)
+    return metrics.open_pull_requests_at_latest_run(landing.pr_records, landing.runs)
+
+
 # ---------------------------------------------------------------- reports
 
 

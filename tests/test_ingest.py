@@ -239,3 +239,22 @@ def test_migrating_a_migrated_store_changes_nothing(spark, scratch):
         a, b = getattr(once, name), getattr(twice, name)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
     assert once.pull_requests.where("repo = '007'").count() == 1
+
+
+def test_open_pull_requests_come_from_each_repositorys_latest_run(spark):
+    from repolens.operators.metrics import open_pull_requests_at_latest_run
+
+    manifest = runs(spark, run(1), run(2), run(3, org="p"))
+    records = spark.createDataFrame(
+        [
+            pr(1, 1, 0, 9, "2026-02-01T00:00:00Z"),  # older run of o/r: ignored
+            pr(2, 1, 0, 5, "2026-02-28T12:00:00Z"),
+            pr(2, 2, 0, 5, "2026-02-28T12:00:00Z"),  # listed twice in the run
+            pr(2, 1, 1, 6, "2026-02-01T00:00:00Z", merged="2026-02-02T00:00:00Z"),
+            pr(3, 1, 0, 5, "2026-03-01T00:00:00Z", org="p"),
+        ],
+        PR_RECORDS,
+    )
+    got = [(r["org"], r["number"], r["open_hours"]) for r in
+           open_pull_requests_at_latest_run(records, manifest).collect()]
+    assert got == [("o", 5, 24.0), ("p", 5, 12.0)]
