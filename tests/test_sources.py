@@ -77,3 +77,14 @@ def test_store_round_trip_and_missing_folder(spark, scratch):
     assert [r["week_ts"] for r in scan_weekly_code_stats(spark, f"{scratch}/store").collect()] == [100, 200]
     with pytest.raises(AnalysisException):
         read_store(spark, f"{scratch}/missing").pull_requests.count()
+
+
+def test_landed_code_frequency_feeds_the_normalizer(spark, scratch):
+    from repolens.operators.normalize import normalize_code_frequency
+
+    put(scratch, "code_frequency/org=a/repo=r/run=3/attempt-2.json", [[100, 5, -3]])
+    put(scratch, "code_frequency/org=a/repo=r/run=3/attempt-3.json", [[100, 9, -9]])
+    put(scratch, "code_frequency/org=a/repo=r/run=4/attempt-1.json", [])
+    responses = pages.landed_code_frequency_responses(spark, scratch)
+    got = [tuple(r) for r in normalize_code_frequency(responses).collect()]
+    assert got == [(3, 0, "r", 100, 5, 3)]
