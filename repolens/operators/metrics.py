@@ -120,13 +120,14 @@ def summary_by_repo(prs: DataFrame, commits: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- commits over time
 
 
-def weekly_commits(commits: DataFrame) -> DataFrame:
-    """Commits per Monday-based calendar-year week label, ascending."""
+def weekly_commits(commits: DataFrame, ordered: bool = True) -> DataFrame:
+    """Commits per Monday-based calendar-year week label, ascending unless
+    ``ordered`` is False (for callers that sort anyway)."""
     timed = commits.where(F.col("committed_at").isNotNull())
     counts = timed.groupBy(week_label("committed_at").alias("week")).agg(
         F.count(F.lit(1)).alias("count")
     )
-    return counts.orderBy("week")
+    return counts.orderBy("week") if ordered else counts
 
 
 def weekly_commits_by_repo(commits: DataFrame) -> DataFrame:
@@ -138,10 +139,10 @@ def weekly_commits_by_repo(commits: DataFrame) -> DataFrame:
     return counts.orderBy("repo", "week")
 
 
-def recent_weekly_commits(commits: DataFrame, k: int = 3) -> DataFrame:
+def recent_weekly_commits(commits: DataFrame, k: int = 3, ordered: bool = True) -> DataFrame:
     """The ``k`` latest week labels that have commits, oldest first."""
-    latest = weekly_commits(commits).orderBy(F.col("week").desc()).limit(k)
-    return latest.orderBy("week")
+    latest = weekly_commits(commits, ordered=False).orderBy(F.col("week").desc()).limit(k)
+    return latest.orderBy("week") if ordered else latest
 
 
 def commit_heatmap(commits: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -180,21 +181,21 @@ def reviewer_activity(reviews: DataFrame) -> DataFrame:
     return rank_all(_count_by(reviews, "reviewer"), "reviewer")
 
 
-def top_reviewers(reviews: DataFrame, k: int = 10) -> DataFrame:
+def top_reviewers(reviews: DataFrame, k: int = 10, ordered: bool = True) -> DataFrame:
     """The ``k`` busiest reviewers, bots included."""
-    return top_k(_count_by(reviews, "reviewer"), "reviewer", k)
+    return top_k(_count_by(reviews, "reviewer"), "reviewer", k, ordered=ordered)
 
 
-def top_human_reviewers(reviews: DataFrame, k: int = 20) -> DataFrame:
+def top_human_reviewers(reviews: DataFrame, k: int = 20, ordered: bool = True) -> DataFrame:
     """The ``k`` busiest reviewers whose login does not mark a bot."""
     humans = reviews.where(~is_bot("reviewer"))
-    return top_k(_count_by(humans, "reviewer"), "reviewer", k)
+    return top_k(_count_by(humans, "reviewer"), "reviewer", k, ordered=ordered)
 
 
-def top_commit_authors(commits: DataFrame, k: int = 20) -> DataFrame:
+def top_commit_authors(commits: DataFrame, k: int = 20, ordered: bool = True) -> DataFrame:
     """The ``k`` commit author names with the most commits, unfiltered;
     names compare exactly."""
-    return top_k(_count_by(commits, "author"), "author", k)
+    return top_k(_count_by(commits, "author"), "author", k, ordered=ordered)
 
 
 def top_commit_authors_by_repo(commits: DataFrame, k: int = 20) -> DataFrame:
@@ -203,11 +204,11 @@ def top_commit_authors_by_repo(commits: DataFrame, k: int = 20) -> DataFrame:
     return top_k_per_group(counts, "repo", "author", k)
 
 
-def top_pr_authors(prs: DataFrame, k: int = 20) -> DataFrame:
+def top_pr_authors(prs: DataFrame, k: int = 20, ordered: bool = True) -> DataFrame:
     """The ``k`` PR authors with the most PRs; the unknown author ``''`` is
     left out, bots stay."""
     known = prs.where(F.col("author") != F.lit(""))
-    return top_k(_count_by(known, "author"), "author", k)
+    return top_k(_count_by(known, "author"), "author", k, ordered=ordered)
 
 
 # ---------------------------------------------------------------- review turnaround
@@ -218,21 +219,21 @@ def review_waits(prs: DataFrame, reviews: DataFrame) -> DataFrame:
     return first_eligible_reviews(reviews, prs)
 
 
-def review_turnaround_by_repo(prs: DataFrame, reviews: DataFrame) -> DataFrame:
+def review_turnaround_by_repo(
+    prs: DataFrame, reviews: DataFrame, ordered: bool = True
+) -> DataFrame:
     """Mean wait to the first eligible review per repository, hours to one
-    decimal; repositories without a timed wait are absent."""
+    decimal; repositories without a timed wait are absent. Sorted by
+    repository unless ``ordered`` is False."""
     waits = review_waits(prs, reviews)
     agg = waits.groupBy("repo").agg(
         F.sum("wait_seconds").alias("total"), F.count("wait_seconds").alias("n")
     )
-    return (
-        agg.where(F.col("n") > 0)
-        .select(
-            "repo",
-            round_half_up_tenths(tenths_of_mean(F.col("total"), F.col("n"))).alias("avg_hours"),
-        )
-        .orderBy("repo")
+    out = agg.where(F.col("n") > 0).select(
+        "repo",
+        round_half_up_tenths(tenths_of_mean(F.col("total"), F.col("n"))).alias("avg_hours"),
     )
+    return out.orderBy("repo") if ordered else out
 
 
 def review_turnaround_overall(by_repo: DataFrame) -> DataFrame:

@@ -17,15 +17,19 @@ def rank_order(name: str, count: str = "count") -> list[Column]:
     return [F.col(count).desc(), F.col(name).asc()]
 
 
-def top_k(counts: DataFrame, name: str, k: int, count: str = "count") -> DataFrame:
-    """The first ``k`` rows by count, ties by name, with a 1-based ``rank``.
+def top_k(
+    counts: DataFrame, name: str, k: int, count: str = "count", ordered: bool = True
+) -> DataFrame:
+    """The first ``k`` rows by count, ties by name, with a 1-based ``rank``,
+    sorted by rank unless ``ordered`` is False (for callers that sort anyway).
 
     The limit runs as a distributed top-k (each task keeps k rows), so the
     single-partition window only ever sees k rows."""
     order = rank_order(name, count)
     best = counts.orderBy(*order).limit(k)
     ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
-    return ranked.select("rank", name, count).orderBy("rank")
+    ranked = ranked.select("rank", name, count)
+    return ranked.orderBy("rank") if ordered else ranked
 
 
 def top_k_per_group(

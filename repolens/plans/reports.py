@@ -66,8 +66,8 @@ def summary_report(store: Store) -> DataFrame:
 
 def timeseries_report(store: Store, k: int = 10) -> DataFrame:
     """The whole weekly commit series and the ``k`` busiest reviewers."""
-    weeks = weekly_commits(store.commits)
-    reviewers = top_reviewers(store.reviews, k)
+    weeks = weekly_commits(store.commits, ordered=False)
+    reviewers = top_reviewers(store.reviews, k, ordered=False)
     rows = _union(
         [
             _tagged("w", weeks, {"week": F.col("week"), "count": F.col("count")}),
@@ -86,7 +86,7 @@ def timeseries_report(store: Store, k: int = 10) -> DataFrame:
 
 def review_turnaround_report(store: Store) -> DataFrame:
     """Overall turnaround and the per-repository figures, by repository name."""
-    by_repo = review_turnaround_by_repo(store.pull_requests, store.reviews)
+    by_repo = review_turnaround_by_repo(store.pull_requests, store.reviews, ordered=False)
     overall = review_turnaround_overall(by_repo)
     rows = _union(
         [
@@ -105,9 +105,9 @@ def contributors_report(store: Store, k: int = 20) -> DataFrame:
     authors are display names and the others logins; the lists are not joined."""
     rows = _union(
         [
-            _tagged("c", top_commit_authors(store.commits, k), {"author": F.col("author"), "count": F.col("count"), "rank": F.col("rank")}),
-            _tagged("p", top_pr_authors(store.pull_requests, k), {"author": F.col("author"), "count": F.col("count"), "rank": F.col("rank")}),
-            _tagged("r", top_human_reviewers(store.reviews, k), {"reviewer": F.col("reviewer"), "count": F.col("count"), "rank": F.col("rank")}),
+            _tagged("c", top_commit_authors(store.commits, k, ordered=False), {"author": F.col("author"), "count": F.col("count"), "rank": F.col("rank")}),
+            _tagged("p", top_pr_authors(store.pull_requests, k, ordered=False), {"author": F.col("author"), "count": F.col("count"), "rank": F.col("rank")}),
+            _tagged("r", top_human_reviewers(store.reviews, k, ordered=False), {"reviewer": F.col("reviewer"), "count": F.col("count"), "rank": F.col("rank")}),
         ]
     )
     return rows.agg(
@@ -132,8 +132,8 @@ def run_summary(
     prs = drop_landing_copies(run_prs_in_window.select("run_id", "page", "position"))
     commits = drop_landing_copies(run_commit_records.select("run_id", "page", "position"))
     lead = avg_lead_time(store.pull_requests)
-    reviewers = top_reviewers(store.reviews, k_reviewers)
-    weeks = recent_weekly_commits(store.commits, k_weeks)
+    reviewers = top_reviewers(store.reviews, k_reviewers, ordered=False)
+    weeks = recent_weekly_commits(store.commits, k_weeks, ordered=False)
     rows = _union(
         [
             _tagged("p", prs, {}),
