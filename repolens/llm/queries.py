@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.llm import fingerprints, line_dedup, secret_scan, sharding
+from repolens.llm import fingerprints, line_dedup, mixing, packing, quality, secret_scan, sharding, topk_search
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,8 +60,51 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def score_quality(spark, folder):
-    raise NotImplementedError
+#: Words are parted by ASCII white space.
+WORDS = r"[^\x20\x09-\x0D]+"
+#: Documents that score less are rejected.
+LEAST_QUALITY = 0.3
 
 
-mix_sources = dedup_near = dedup_substrings = pack_sequences = search_top_k = score_quality
+def held_out(row_id: str = "doc_id"):
+    """Whether a document is kept from training: a fifth of all, by a hash of the id."""
+    return F.crc32(F.col(row_id).cast("string")) % 5 == 0
+
+
+def quality_model(docs: DataFrame, spark: SparkSession, folder: str) -> quality.Model:
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return quality.fit(docs, labels, ~held_out())
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores the quality of every document, as people labelled some, and says which ones to keep. The documents
+    marked as held out never train, so their labels tell how good the scores are."""
+    docs = _documents(spark, folder).select("doc_id", "text")
+    scored = quality.score(docs, quality_model(docs, spark, folder))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+
+
+def word_count(text: str = "text"):
+    return F.coalesce(F.regexp_count(text, F.lit(WORDS)), F.lit(0)).cast("long")
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Plans a mix of all sources with weights 1, 2, 3, 1, ...: how many words it takes of each document."""
+    mixed = mixing.mix_sources(_documents(spark, folder), word_count(), lambda place: place % 3 + 1)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2048 words for training."""
+    return packing.pack(_documents(spark, folder))
+
+
+def search_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors most similar to each hundredth one, exactly: the truth that approximate indexes are measured by."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select(
+        F.col("vec_id").alias("id"), topk_search.integer_weights(F.col("embedding"), 1024).alias("weights")
+    )
+    return topk_search.top_k(vectors, vectors.where("id % 100 = 0"), 10)
+
+
+dedup_near = dedup_substrings = search_top_k
