@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.llm import fingerprints, line_dedup, mixing, packing, quality, secret_scan, sharding, topk_search
+from repolens.llm import fingerprints, line_dedup, mixing, near_dedup, packing, quality, secret_scan, sharding, topk_search
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,4 +107,9 @@ def search_top_k(spark: SparkSession, folder: str) -> DataFrame:
     return topk_search.top_k(vectors, vectors.where("id % 100 = 0"), 10)
 
 
-dedup_near = dedup_substrings = search_top_k
+def dedup_near(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups documents that share four fifths of their four-word shingles, and names the one to keep of each group."""
+    return near_dedup.near_duplicates(_documents(spark, folder), length=4)
+
+
+dedup_substrings = search_top_k
