@@ -63,20 +63,21 @@ def near_duplicates(docs: DataFrame, length: int = 5, similarity: float = 0.8, r
                 "buckets": [_bucket_ids(s, order, offsets, similarity) if len(s) else [] for s in sets],
             })
 
+    # Half of each hash tells the shingles of two documents apart and halves what a link has to move.
     def list_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = shingles.WordHashes()
         for rows in batches:
-            yield pd.DataFrame({"id": rows["id"], "shingles": [shingles.shingle_set(t, length, hashes).view(np.int64) for t in rows["text"]]})
+            yield pd.DataFrame({"id": rows["id"], "shingles": [(shingles.shingle_set(t, length, hashes) >> np.uint64(32)).astype(np.uint32).view(np.int32) for t in rows["text"]]})
 
     texts = docs.select(F.col(row_id).cast("long").alias("id"), F.col(text).alias("text"))
     sketches = texts.mapInPandas(sketch, "id long, n_shingles long, content binary, buckets array<long>").checkpoint()
     linkable = sketches.where("id IS NOT NULL AND n_shingles > 0")
     unique = linkable.groupBy("content").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("buckets").alias("buckets"))
-    members = unique.select("id", "n", F.explode("buckets").alias("bucket"))
+    members = unique.select("id", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
     members = members.join(shared, "bucket").checkpoint()
-    labels = members.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    sets = texts.join(labels.select("id"), "id", "left_semi").mapInPandas(list_shingles, "id long, shingles array<long>")
+    labels = unique.select("id", "n", F.col("id").alias("label")).join(members.select("id").distinct(), "id").checkpoint()
+    sets = texts.join(labels.select("id"), "id", "left_semi").mapInPandas(list_shingles, "id long, shingles array<int>")
     sets = sets.dropDuplicates(["id"]).checkpoint()
 
     tested = None
@@ -103,9 +104,9 @@ def near_duplicates(docs: DataFrame, length: int = 5, similarity: float = 0.8, r
         of = lambda end: labels.select(F.col("id").alias(end), F.col("label").alias(f"label_{end}"))
         joined = links.select("a", "b").join(of("a"), "a").join(of("b"), "b").select(F.col("label_a").alias("a"), F.col("label_b").alias("b"))
         labels = contract(labels, joined)
-        members = members.where("id != hub.id").select("id", "n", "bucket")
+        members = members.where("id != hub.id").select("id", "bucket")
 
-    component = unique.select("content", "id").join(labels, "id", "left").select("content", F.coalesce("label", "id").alias("component_id"))
+    component = unique.select("content", "id").join(labels.drop("n"), "id", "left").select("content", F.coalesce("label", "id").alias("component_id"))
     return (
         sketches.select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("content")).alias("content"))
         .join(component, "content", "left")

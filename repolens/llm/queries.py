@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.llm import fingerprints, line_dedup, mixing, near_dedup, packing, quality, secret_scan, sharding, topk_search
+from repolens.llm import fingerprints, line_dedup, mixing, near_dedup, packing, quality, secret_scan, sharding, substring_dedup, topk_search
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,9 +88,14 @@ def word_count(text: str = "text"):
     return F.coalesce(F.regexp_count(text, F.lit(WORDS)), F.lit(0)).cast("long")
 
 
+def source_weight(place: int) -> int:
+    """Sources in alphabetical order weigh 1, 2, 3, 1, 2, 3, and so on."""
+    return place % 3 + 1
+
+
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Plans a mix of all sources with weights 1, 2, 3, 1, ...: how many words it takes of each document."""
-    mixed = mixing.mix_sources(_documents(spark, folder), word_count(), lambda place: place % 3 + 1)
+    mixed = mixing.mix_sources(_documents(spark, folder), word_count(), source_weight)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
@@ -112,4 +117,10 @@ def dedup_near(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.near_duplicates(_documents(spark, folder), length=4)
 
 
-dedup_substrings = search_top_k
+def dedup_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the strings of 100 bytes that occur earlier in the corpus."""
+    left = substring_dedup.drop_repeated_strings(_documents(spark, folder))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return left.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
