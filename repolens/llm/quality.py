@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled documents the model holds at most, terms, latent dimensions, voters, and documents scored at once.
-LABELLED, TERMS, DIMENSIONS, VOTERS, BLOCK = 4096, 2048, 48, 15, 512
+LABELLED, TERMS, DIMENSIONS, VOTERS, BLOCK = 4096, 1024, 48, 15, 512
 #: The last term counts words that repeat the one before; so many times as much as a byte pair.
 REPEAT_WEIGHT = 2
 
-_TERM_OF = ((np.arange(1 << 16, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(53)).astype(np.int64)
+_TERM_OF = ((np.arange(1 << 16, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(54)).astype(np.int64)
 
 
 class Model(NamedTuple):
@@ -65,10 +65,10 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column, row_id: str = "doc_i
     rows = texts.mapInPandas(count_terms, "id string, label double, terms binary").toPandas().sort_values(["id", "terms"])
     counts = np.array([np.frombuffer(x, np.float32) for x in rows["terms"]]).reshape(-1, TERMS + 1)
     rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    terms = (counts * rarity).astype(np.float64)
+    terms = counts * rarity
     _, axes = np.linalg.eigh(terms.T @ terms)
     basis = axes[:, ::-1][:, :DIMENSIONS].astype(np.float32)
-    return Model(rarity, basis, _units((terms @ basis).astype(np.float32)), rows["label"].to_numpy(np.float32))
+    return Model(rarity, basis, _units(terms @ basis), rows["label"].to_numpy(np.float32))
 
 
 def vote(model: Model, texts: list[str | None]) -> np.ndarray:
