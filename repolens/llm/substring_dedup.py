@@ -9,6 +9,7 @@ passages gives the strings they have in common.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -89,7 +90,7 @@ def _cut_passages(length: int):
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             first: dict[tuple[int, bytes], tuple[int, int, int]] = {}
-            covered = []
+            covered = defaultdict(list)
             for id_, version, text, hits in zip(rows["id"], rows["version"], rows["text"], rows["hits"], strict=True):
                 raw = text.encode()
                 for hit in hits:
@@ -98,9 +99,12 @@ def _cut_passages(length: int):
                     known = first.setdefault(key, here)
                     if known != here:
                         first[key] = min(known, here)
-                        covered.append((key[0], *max(known, here), len(key[1]), None))
+                        *document, start = max(known, here)
+                        covered[tuple(document)].append((start, start + len(key[1])))
             kept = [(anchor, *place, len(passage), passage) for (anchor, passage), place in first.items()]
-            yield pd.DataFrame(kept + covered, columns=["anchor", "id", "version", "start", "size", "passage"])
+            # Covered spans go anywhere: their place stands for the anchor.
+            gone = [(a, *document, a, b - a, None) for document, spans in covered.items() for a, b in merge_spans(spans)]
+            yield pd.DataFrame(kept + gone, columns=["anchor", "id", "version", "start", "size", "passage"])
 
     return cut
 
@@ -108,7 +112,7 @@ def _cut_passages(length: int):
 def _cover_repeats(length: int):
     """Spans that later occurrences cover, from passages sorted by anchor. A batch ends with an anchor's last passage."""
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["anchor", "passage", "id", "version", "start"])
+        rows = rows.iloc[np.lexsort((rows["start"], rows["version"], rows["id"]))]
         later = rows.duplicated(["anchor", "passage"])
         spans = [rows.loc[later, ["id", "version", "start", "size"]]]
         rows = rows[~later]
@@ -153,10 +157,10 @@ def drop_repeated_strings(docs: DataFrame, length: int = 100, row_id: str = "doc
     Removes each byte covered by a string of ``length`` bytes (at most 256) that also starts earlier: in a document with a
     smaller id, or further up in the same one. Strings are judged on the input, overlaps count, and none crosses
     documents. A null text counts as empty. A null id comes first. Rows equal in id and text are one document;
-    rows with the same id and other texts follow each other by the hash of their text.
+    rows with the same id and other texts follow each other by a short hash of their text.
     """
     rows = docs.select(
-        F.coalesce(F.col(row_id), F.lit(-(1 << 63))).cast("long").alias("id"), F.xxhash64(text).alias("version"),
+        F.coalesce(F.col(row_id), F.lit(-(1 << 63))).cast("long").alias("id"), F.pmod(F.xxhash64(text), F.lit(4096)).alias("version"),
         F.coalesce(F.col(text), F.lit("")).alias("text"),
     )
     place = "id long, version long"
