@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+INSTANT = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}.*(Z|[+-]\d{2}(:?\d{2})?)\s*$"
 
 
 def _col(c) -> Column:
@@ -15,9 +16,11 @@ def _col(c) -> Column:
 
 
 def parse_instant(c) -> Column:
-    """ISO-8601 text with ``Z`` or an offset, as an instant. Null, empty or
-    unparseable text gives null instead of failing the query."""
-    return F.try_to_timestamp(_col(c))
+    """ISO-8601 text with a full date, a time and ``Z`` or an offset, as an
+    instant. Null, empty or other text gives null instead of failing the query;
+    a time alone would otherwise be taken as today's."""
+    text = _col(c)
+    return F.when(text.rlike(INSTANT), F.try_to_timestamp(text))
 
 
 def seconds_between(start, end) -> Column:

@@ -8,7 +8,7 @@ formed from exact integer sums and rounded in integer arithmetic
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repolens.functions import (
@@ -265,63 +265,66 @@ def review_turnaround_by_week(prs: DataFrame, reviews: DataFrame) -> DataFrame:
     ).orderBy("repo", "week")
 
 
-def lead_time_percentiles_by_repo(
-    prs: DataFrame, percentiles=(0.5, 0.9), accuracy: int = 10_000
-) -> DataFrame:
-    """Median and 90th-percentile lead time per repository, in hours.
+def lead_time_percentiles_by_repo(prs: DataFrame, percentiles=(0.5, 0.9)) -> DataFrame:
+    """Median and 90th-percentile lead time per repository, in hours: the
+    exact nearest-rank values.
 
-    ``percentile_approx`` keeps a bounded sketch per repository, so a hot
-    repository never gathers its lead times in one place; with at most
-    ``accuracy`` merged PRs per repository the result is the exact
-    nearest-rank value."""
-    lead = pr_lead_times(prs)
-    agg = lead.groupBy("repo").agg(
-        F.count(F.lit(1)).alias("merged"),
-        F.percentile_approx("lead_seconds", list(percentiles), accuracy).alias("p"),
+    PRs are counted per lead time first, so a running count finds the ranks
+    among distinct lead times, however many PRs a repository has."""
+    counts = pr_lead_times(prs).groupBy("repo", "lead_seconds").agg(F.count("*").alias("n"))
+    so_far = Window.partitionBy("repo").orderBy("lead_seconds")
+    ranked = counts.withColumns(
+        {"rank": F.sum("n").over(so_far), "merged": F.sum("n").over(Window.partitionBy("repo"))}
+    )
+    return (
+        ranked.groupBy("repo")
+        .agg(
+            F.first("merged").alias("merged"),
+            *[
+                F.min(F.when(F.col("rank") >= F.ceil(F.col("merged") * q), F.col("lead_seconds") / 3600.0)).alias(
+                    f"p{round(q * 100)}_hours"
+                )
+                for q in percentiles
+            ],
+        )
+        .orderBy("repo")
     )
-    return agg.select(
-        "repo",
-        "merged",
-        *[
-            (F.col("p")[i] / F.lit(3600.0)).alias(f"p{round(q * 100)}_hours")
-            for i, q in enumerate(percentiles)
-        ],
-    ).orderBy("repo")
 
 
-def open_pull_requests_at_latest_run(pr_records: DataFrame, runs: DataFrame) -> DataFrame:
-    """PRs still open in the latest collection of each repository, with how
-    long they had been open at that collection's ``as_of``, longest first.
+def open_pull_requests(pr_records: DataFrame, runs: DataFrame) -> DataFrame:
+    """PRs that were open when last listed, with that time and how long they had
+    been open at their repository's newest ``as_of``, longest first.
 
-    The latest run per repository comes from the manifest alone (one row per
-    run), and only that run's records are read back; a PR listed twice on the
-    run's pages counts once. Times are parsed as in the normalizers."""
-    latest = runs.groupBy("org", "repo").agg(
-        F.max("run_id").alias("run_id"), F.max_by("as_of", "run_id").alias("as_of")
-    )
-    records = pr_records.where(
-        (F.col("state") == F.lit("open")) & parse_instant("merged_at").isNull()
-    ).join(latest.select("run_id", "as_of"), "run_id")
-    rows = records.select(
+    A run lists little beyond its lookback window, so a stale PR is found only in
+    older runs: its last listing over all runs counts, by ``as_of``, whenever
+    those runs landed. Times are parsed as in the normalizers."""
+    newest = runs.groupBy("org", "repo").agg(F.max("as_of").alias("newest"))
+    rows = pr_records.join(runs.select("run_id", "as_of"), "run_id").select(
         "org",
         "repo",
         "number",
-        "title",
-        F.coalesce(F.col("user.login"), F.lit("")).alias("author"),
-        parse_instant("created_at").alias("created_at"),
-        "as_of",
-        F.struct("page", "position").alias("at"),
-    ).where(F.col("created_at").isNotNull())
-    first = rows.groupBy("org", "repo", "number").agg(
-        *[F.min_by(c, "at").alias(c) for c in ("title", "author", "created_at", "as_of")]
+        F.struct("as_of", "run_id", -F.col("page"), -F.col("position")).alias("at"),
+        F.struct(
+            "title",
+            F.coalesce(F.col("user.login"), F.lit("")).alias("author"),
+            parse_instant("created_at").alias("created_at"),
+            F.col("as_of").alias("last_seen"),
+            ((F.col("state") == "open") & parse_instant("merged_at").isNull()).alias("open"),
+        ).alias("pr"),
+    )
+    last = rows.groupBy("org", "repo", "number").agg(F.max_by("pr", "at").alias("pr"))
+    return (
+        last.where("pr.open AND pr.created_at IS NOT NULL")
+        .join(newest, ["org", "repo"])
+        .select(
+            "org",
+            "repo",
+            "number",
+            "pr.title",
+            "pr.author",
+            "pr.created_at",
+            "pr.last_seen",
+            (seconds_between("pr.created_at", "newest") / F.lit(3600.0)).alias("open_hours"),
+        )
+        .orderBy(F.col("open_hours").desc(), "org", "repo", "number")
     )
-    open_seconds = seconds_between("created_at", "as_of")
-    return first.select(
-        "org",
-        "repo",
-        "number",
-        "title",
-        "author",
-        "created_at",
-        (open_seconds / F.lit(3600.0)).alias("open_hours"),
-    ).orderBy(F.col("open_hours").desc(), "org", "repo", "number")

@@ -312,17 +312,19 @@ REVIEW_TURNAROUND_BY_WEEK_SQL = _with(
 FROM first_review f JOIN store_prs p ON p.repo = f.repo AND p.number = f.number
 WHERE f.wait_seconds IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"""
 )
-OPEN_PULL_REQUESTS_AT_LATEST_RUN_SQL = f"""WITH latest AS (
-  SELECT org, repo, max(run_id) AS run_id FROM collection_runs GROUP BY org, repo),
+OPEN_PULL_REQUESTS_SQL = f"""WITH newest AS (
+  SELECT org, repo, max(as_of) AS newest FROM collection_runs GROUP BY org, repo),
 rows AS (
-  SELECT p.org, p.repo, p.number, p.title, coalesce(p."user".login, '') AS author,
-         {_ts('p.created_at')} AS created_at, r.as_of, p.page, p.position
-  FROM pr_records p JOIN latest l ON l.run_id = p.run_id JOIN collection_runs r ON r.run_id = p.run_id
-  WHERE p.state = 'open' AND {_ts('p.merged_at')} IS NULL AND {_ts('p.created_at')} IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY p.org, p.repo, p.number ORDER BY p.page, p.position) = 1)
-SELECT org, repo, number, title, author, created_at,
-       CAST(floor(epoch(as_of)) - epoch(created_at) AS BIGINT) / 3600.0 AS open_hours
-FROM rows ORDER BY open_hours DESC, org, repo, number"""
+  SELECT p.org, p.repo, p.number, p.title, coalesce(p."user".login, '') AS author, p.state,
+         {_ts('p.created_at')} AS created_at, {_ts('p.merged_at')} AS merged_at, r.as_of AS last_seen
+  FROM pr_records p JOIN collection_runs r ON r.run_id = p.run_id
+  QUALIFY row_number() OVER (PARTITION BY p.org, p.repo, p.number
+                             ORDER BY r.as_of DESC, r.run_id DESC, p.page, p.position) = 1)
+SELECT org, repo, number, title, author, created_at, last_seen,
+       CAST(floor(epoch(newest)) - epoch(created_at) AS BIGINT) / 3600.0 AS open_hours
+FROM rows JOIN newest USING (org, repo)
+WHERE state = 'open' AND merged_at IS NULL AND created_at IS NOT NULL
+ORDER BY open_hours DESC, org, repo, number"""
 SUMMARY_REPORT_SQL = _with(
     """SELECT (SELECT count(*) FROM store_prs) AS pr_count,
        (SELECT count(*) FROM store_commits) AS commit_count,
@@ -451,5 +453,5 @@ QUERIES = {
     "review_turnaround_by_repo": REVIEW_TURNAROUND_BY_REPO_SQL,
     "review_turnaround_overall": REVIEW_TURNAROUND_OVERALL_SQL,
     "review_turnaround_by_week": REVIEW_TURNAROUND_BY_WEEK_SQL,
-    "open_pull_requests_at_latest_run": OPEN_PULL_REQUESTS_AT_LATEST_RUN_SQL,
+    "open_pull_requests": OPEN_PULL_REQUESTS_SQL,
 }

@@ -297,10 +297,10 @@ def lead_time_percentiles_by_repo(spark: SparkSession, folder: str) -> DataFrame
     return metrics.lead_time_percentiles_by_repo(_store(spark, folder).pull_requests)
 
 
-def open_pull_requests_at_latest_run(spark: SparkSession, folder: str) -> DataFrame:
-    """PRs open in each repository's latest collection and how long they have been open."""
+def open_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """PRs open when last listed, when that was, and how long they have been open."""
     landing = _landing(spark, folder)
-    return metrics.open_pull_requests_at_latest_run(landing.pr_records, landing.runs)
+    return metrics.open_pull_requests(landing.pr_records, landing.runs)
 
 
 # ---------------------------------------------------------------- reports
@@ -419,37 +419,47 @@ def export_reports(spark: SparkSession, folder: str) -> DataFrame:
     return read_exported_reports(spark, target)
 
 
-def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the run manifest through the refresh; row counts of the final store."""
+def _table_files(folder: str, table: str) -> str:
+    """A path pattern that a file stream can watch, whether the table is one
+    file or a folder of part files: a stream takes no plain file name."""
+    return f"{folder}/{table}.parque[t]"
+
+
+def incremental_refresh(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Stream the run manifest through the refresh; row counts of the final store.
+
+    ``work`` is a lasting shared folder for the store and the progress: a later
+    call with it applies only the runs landed since. Without it the job starts anew."""
     landing = _landing(spark, folder)
-    work = fresh_work_folder(spark, "refresh")
+    work = work or fresh_work_folder(spark, "refresh")
     refresh.run_refresh(
         spark,
-        folder,
+        _table_files(folder, "collection_runs"),
         ingest.LandedRecords.of(landing),
         f"{work}/store",
         f"{work}/checkpoint",
-        file_glob="collection_runs.parquet",
     )
     return refresh.refreshed_row_counts(spark, f"{work}/store")
 
 
-def stream_commits(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream commit records into the commits table; the final table."""
+def stream_commits(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Stream commit records into the commits table; the final table. A later
+    call with the same ``work`` folder reads only what has landed since."""
     use_utc(spark)
-    work = fresh_work_folder(spark, "commit-stream")
+    work = work or fresh_work_folder(spark, "commit-stream")
     commit_stream.run_commit_stream(
-        spark, folder, f"{work}/state", f"{work}/checkpoint", file_glob="commit_records.parquet"
+        spark, _table_files(folder, "commit_records"), f"{work}/state", f"{work}/checkpoint"
     )
     return commit_stream.streamed_commits(spark, f"{work}/state")
 
 
-def stream_weekly_commits(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream commit records and keep weekly counts; the final counts."""
+def stream_weekly_commits(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Stream commit records and keep weekly counts; the final counts. A later
+    call with the same ``work`` folder reads only what has landed since."""
     use_utc(spark)
-    work = fresh_work_folder(spark, "commit-stream")
+    work = work or fresh_work_folder(spark, "commit-stream")
     commit_stream.run_commit_stream(
-        spark, folder, f"{work}/state", f"{work}/checkpoint", file_glob="commit_records.parquet"
+        spark, _table_files(folder, "commit_records"), f"{work}/state", f"{work}/checkpoint"
     )
     return commit_stream.streamed_weekly_commits(spark, f"{work}/state")
 

@@ -86,10 +86,9 @@ def start_commit_stream(
     state_root: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    file_glob: str = "*",
 ):
     """Start the stream over the commit record files in ``records_folder``
-    whose names match ``file_glob``, with the ``availableNow`` trigger; each
+    (a folder or a path pattern), with the ``availableNow`` trigger; each
     batch writes ``commits`` and ``weekly`` under a new version of
     ``state_root``."""
     versions = VersionLog(spark, state_root)
@@ -113,7 +112,7 @@ def start_commit_stream(
             best.unpersist()
         versions.record(epoch)
 
-    reader = spark.readStream.schema(COMMIT_RECORDS).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(COMMIT_RECORDS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return (

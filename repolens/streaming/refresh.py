@@ -6,6 +6,10 @@ store version and writes the next version. Reviews are deduplicated because
 consecutive runs always overlap. The stream checkpoint holds the durable
 progress: after a stop, ``availableNow`` resumes with the runs not yet applied,
 and a batch interrupted mid-write is replayed onto the same earlier version.
+
+Merges let the later run win, so a batch that brings a run older than one already
+applied can't be merged onto the store. Each version lists the runs in it; after such
+a late arrival the store is built anew from all of them.
 """
 
 from __future__ import annotations
@@ -57,20 +61,27 @@ def start_refresh(
     initial_store: str | None = None,
     qualify: bool = False,
     max_files_per_trigger: int | None = None,
-    file_glob: str = "*",
 ):
     """Start the refresh stream over the manifest files in ``manifest_folder``
-    whose names match ``file_glob``, with the ``availableNow`` trigger, and
+    (a folder or a path pattern), with the ``availableNow`` trigger, and
     return the running query."""
     versions = VersionLog(spark, store_root)
 
     def apply_runs(batch: DataFrame, epoch: int) -> None:
         previous = versions.latest(before=epoch) or initial_store
+        applied = spark.createDataFrame([], COLLECTION_RUNS)
+        if previous is not None and previous != initial_store:
+            applied = spark.read.schema(COLLECTION_RUNS).parquet(f"{previous}/applied_runs")
+        known = applied.agg(F.max("run_id")).first()[0]
+        every = applied.unionByName(batch.select(*COLLECTION_RUNS.fieldNames()))
+        if known is not None and not batch.where(F.col("run_id") < known).isEmpty():
+            batch, previous = every, initial_store
         current = read_store(spark, previous) if previous is not None else None
         if refresh_batch(records, batch, current, versions.folder(epoch), qualify):
+            every.write.mode("overwrite").parquet(f"{versions.folder(epoch)}/applied_runs")
             versions.record(epoch)
 
-    reader = spark.readStream.schema(COLLECTION_RUNS).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(COLLECTION_RUNS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     manifest = reader.parquet(manifest_folder)

@@ -90,6 +90,11 @@ def test_local_weekday_and_hour_follow_the_zone(spark):
     assert one(spark, local_hour(t, "America/New_York")) == 18
 
 
+def test_a_time_without_a_date_is_no_instant(spark):
+    for text in ("12:30:00", "T12", "2024-01-01", "2024-01-01T10:00:00"):
+        assert one(spark, parse_instant(F.lit(text))) is None
+
+
 def test_parse_instant_reads_offsets_and_rejects_junk(spark):
     assert one(spark, parse_instant(F.lit("2024-01-01T10:00:00+05:30"))) == ts("2024-01-01 04:30:00")
     assert one(spark, parse_instant(F.lit("2024-01-01T10:00:00Z"))) == ts("2024-01-01 10:00:00")

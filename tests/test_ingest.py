@@ -241,20 +241,27 @@ def test_migrating_a_migrated_store_changes_nothing(spark, scratch):
     assert once.pull_requests.where("repo = '007'").count() == 1
 
 
-def test_open_pull_requests_come_from_each_repositorys_latest_run(spark):
-    from repolens.operators.metrics import open_pull_requests_at_latest_run
+def test_open_pull_requests_count_as_last_listed(spark):
+    from repolens.operators.metrics import open_pull_requests
 
     manifest = runs(spark, run(1), run(2), run(3, org="p"))
+    # Run 3 landed late: it read the remote service before run 1 and 2 did.
+    manifest = manifest.unionByName(
+        manifest.where("run_id = 1").withColumns(
+            {"run_id": F.lit(4).cast("long"), "as_of": F.col("as_of") - F.expr("INTERVAL 10 DAYS")}
+        )
+    )
     records = spark.createDataFrame(
         [
-            pr(1, 1, 0, 9, "2026-02-01T00:00:00Z"),  # older run of o/r: ignored
+            pr(1, 1, 0, 9, "2025-02-01T00:00:00Z"),  # stale: run 2 doesn't list it
             pr(2, 1, 0, 5, "2026-02-28T12:00:00Z"),
             pr(2, 2, 0, 5, "2026-02-28T12:00:00Z"),  # listed twice in the run
             pr(2, 1, 1, 6, "2026-02-01T00:00:00Z", merged="2026-02-02T00:00:00Z"),
+            pr(4, 1, 0, 6, "2026-02-01T00:00:00Z"),  # the older state, landed later
             pr(3, 1, 0, 5, "2026-03-01T00:00:00Z", org="p"),
         ],
         PR_RECORDS,
     )
-    got = [(r["org"], r["number"], r["open_hours"]) for r in
-           open_pull_requests_at_latest_run(records, manifest).collect()]
-    assert got == [("o", 5, 24.0), ("p", 5, 12.0)]
+    got = [(r["org"], r["number"], r["open_hours"]) for r in open_pull_requests(records, manifest).collect()]
+    assert [x[:2] for x in got] == [("o", 9), ("o", 5), ("p", 5)]
+    assert [x[2] for x in got[1:]] == [24.0, 12.0]

@@ -50,3 +50,33 @@ def test_commit_stream_in_many_triggers_equals_first_landing(spark, scratch):
     assert same(
         commit_stream.streamed_weekly_commits(spark, f"{scratch}/state"), weekly_commits(expected)
     )
+
+
+def test_refresh_gives_the_same_store_in_any_order_of_runs(spark, scratch):
+    manifest, records = small_landing(spark)
+    expected = ingest.build_store(records, manifest, dedupe_reviews=True)
+    args = (f"{scratch}/manifest/*", records, f"{scratch}/store", f"{scratch}/checkpoint")
+    for r in (2, 1, 3):
+        manifest.where(F.col("run_id") == r).coalesce(1).write.parquet(f"{scratch}/manifest/part-{r}")
+        refresh.run_refresh(spark, *args)
+    final = refresh.refreshed_store(spark, f"{scratch}/store")
+    for name in ("pull_requests", "commits", "reviews", "weekly_code_stats"):
+        assert same(getattr(final, name), getattr(expected, name)), name
+
+
+def test_stream_jobs_read_tables_of_several_part_files_and_keep_their_store(spark, scratch):
+    from repolens.plans import jobs
+
+    manifest, records = small_landing(spark)
+    tables = {"collection_runs": manifest} | {
+        name: getattr(records, name)
+        for name in ("pr_records", "review_records", "commit_records", "code_frequency_responses")
+    }
+    for name, table in tables.items():
+        table.repartition(3).write.parquet(f"{scratch}/landing/{name}.parquet")
+    expected = ingest.build_store(records, manifest).commits
+    for _ in range(2):  # the second call finds nothing new
+        got = jobs.stream_commits(spark, f"{scratch}/landing", f"{scratch}/work")
+        assert same(got, expected) and got.count() > 0
+    counts = jobs.incremental_refresh(spark, f"{scratch}/landing", f"{scratch}/refresh")
+    assert {r["table_name"] if "table_name" in counts.columns else r[0]: r[1] for r in counts.collect()}["commits"] == expected.count()
