@@ -20,7 +20,7 @@ from repolens.llm import shingles
 from repolens.llm.components import contract
 from repolens.session import ensure_checkpoint_dir
 
-#: Two documents at similarity 0.8 share no band of 50 with a chance below 1 in 10,000.
+#: Two documents at similarity 0.8 share no bucket with a chance below 1 in 1,000, however unequal in size.
 BANDS, ROWS = 50, 7
 #: Stars a bucket proposes at most. Most buckets are one group after the first.
 STARS = 5
