@@ -3,7 +3,8 @@
 One hash permutation gives each document a whole signature; bins that stay empty borrow from filled ones
 (optimal densification). Documents that agree in a band of bins share a bucket. A bucket proposes a star of
 links, from one member to all others, never all pairs, and every link is confirmed on the full shingle
-sets. Buckets whose members are not one group by then propose another star.
+sets. Buckets whose members are not one group by then propose another star. What a few stars leave open, as in
+families of documents built on one template, is compared by an exact join on rare shingles.
 """
 
 from __future__ import annotations
@@ -18,11 +19,12 @@ from pyspark.sql import functions as F
 
 from repolens.llm import shingles
 from repolens.llm.components import contract
+from repolens.llm.prefix_join import candidate_pairs
 from repolens.session import ensure_checkpoint_dir
 
 #: Two documents at similarity 0.8 share no bucket with a chance below 1 in 1,000, however unequal in size.
 BANDS, ROWS = 50, 7
-#: Stars a bucket proposes at most. Most buckets are one group after the first.
+#: Stars a bucket proposes before its other members are joined by rare shingles. Most buckets are one group after the first.
 STARS = 5
 
 
@@ -80,7 +82,20 @@ def near_duplicates(docs: DataFrame, length: int = 5, similarity: float = 0.8, r
     sets = texts.join(labels.select("id"), "id", "left_semi").mapInPandas(list_shingles, "id long, shingles array<int>")
     sets = sets.dropDuplicates(["id"]).checkpoint()
 
-    tested = None
+    def link(labels: DataFrame, pairs: DataFrame) -> DataFrame:
+        """The labels after merging the groups of those pairs that are similar."""
+        common = F.size(F.array_intersect("set_a", "set_b"))
+        links = (
+            pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
+            .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
+            .withColumn("common", common)
+            .where(F.col("common") >= similarity * (F.size("set_a") + F.size("set_b") - F.col("common")) - 1e-9)
+        )
+        of = lambda end: labels.select(F.col("id").alias(end), F.col("label").alias(f"label_{end}"))
+        joined = links.select("a", "b").join(of("a"), "a").join(of("b"), "b").select(F.col("label_a").alias("a"), F.col("label_b").alias("b"))
+        return contract(labels, joined)
+
+    tested = docs.sparkSession.createDataFrame([], "a long, b long")
     for _ in range(STARS):
         grouped = members.join(labels, "id")
         groups = grouped.groupBy("bucket", "label").agg(F.count("*").alias("size"), F.min(F.struct("id", "n")).alias("hub"))
@@ -90,21 +105,19 @@ def near_duplicates(docs: DataFrame, length: int = 5, similarity: float = 0.8, r
         members = grouped.join(hubs, "bucket").checkpoint()
         pairs = members.where((F.col("label") != F.col("hub_label")) & (F.least("n", "hub.n") >= similarity * F.greatest("n", "hub.n")))
         pairs = pairs.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
-        pairs = (pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")).checkpoint()
+        pairs = pairs.join(tested, ["a", "b"], "left_anti").checkpoint()
+        members = members.where("id != hub.id").select("id", "bucket")
         if pairs.isEmpty():
             break
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        common = F.size(F.array_intersect("set_a", "set_b"))
-        links = (
-            pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
-            .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
-            .withColumn("common", common)
-            .where(F.col("common") >= similarity * (F.size("set_a") + F.size("set_b") - F.col("common")) - 1e-9)
-        )
-        of = lambda end: labels.select(F.col("id").alias(end), F.col("label").alias(f"label_{end}"))
-        joined = links.select("a", "b").join(of("a"), "a").join(of("b"), "b").select(F.col("label_a").alias("a"), F.col("label_b").alias("b"))
-        labels = contract(labels, joined)
-        members = members.where("id != hub.id").select("id", "bucket")
+        tested = tested.unionByName(pairs)
+        labels = link(labels, pairs)
+
+    grouped = members.join(labels, "id")
+    mixed = grouped.groupBy("bucket").agg(F.min("label").alias("first"), F.max("label").alias("last")).where("first != last")
+    open_ids = grouped.join(mixed, "bucket", "left_semi").select("id").distinct().checkpoint()
+    if not open_ids.isEmpty():
+        pairs = candidate_pairs(sets.join(open_ids, "id").join(labels, "id"), similarity)
+        labels = link(labels, pairs.join(tested, ["a", "b"], "left_anti").checkpoint())
 
     component = unique.select("content", "id").join(labels.drop("n"), "id", "left").select("content", F.coalesce("label", "id").alias("component_id"))
     return (
