@@ -4,7 +4,7 @@ strings, and other strings that look random.
 The last kind comes from a sliding-window Shannon entropy. Candidate strings belong
 to a character class with its own window and threshold; the entropy of each window
 follows from the one before by the counts of the character that leaves and the one
-that enters. An allow list suppresses strings that only look like keys.
+that enters. An allow list suppresses strings, and parts of strings, that only look like keys.
 """
 
 from __future__ import annotations
@@ -35,8 +35,15 @@ class RandomClass(NamedTuple):
 #: letters and digits about 4.2, and run-together words about 3.4.
 CLASSES = (RandomClass("0-9A-Fa-f", 24, 3.0), RandomClass("A-Za-z0-9+/_=-", 24, 3.9))
 
-#: Strings with any of these are placeholders, alphabets or identifiers that are no secrets.
-ALLOWED = r"(?i)example|placeholder|x{6}|0{8}|abcdefgh|01234567|^[0-9]+$|^[0-9a-f]{8}-([0-9a-f]{4}-){3}[0-9a-f]{12}$"
+#: Numbers and identifiers that are no secrets.
+ALLOWED = r"(?i)^[0-9]+$|^[0-9a-f]{8}-([0-9a-f]{4}-){3}[0-9a-f]{12}$"
+#: Letters and digits between separators are a placeholder or an alphabet if they hold any of these.
+PLACEHOLDER = "(?i:example|placeholder|x{6}|0{8}|abcdefgh|01234567)"
+#: A string that may be random: separators and whatever stands between them, but for placeholders.
+CANDIDATE = (
+    f"(?=[{CLASSES[-1].alphabet}]{{{min(kind.window for kind in CLASSES)}}})"
+    f"(?:[+/_=-]|(?<![A-Za-z0-9])(?![A-Za-z0-9]*{PLACEHOLDER})[A-Za-z0-9]++)++"
+)
 
 SPAN = "array<struct<start:int,rank:int,kind:string,end:int>>"
 
@@ -118,7 +125,7 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     start and then kind. Positions count code points from 0, the end is exclusive.
 
     Kinds ``assign``, ``access`` and ``hex`` are matches of the patterns; ``entropy`` marks
-    random strings that overlap none of those. A null text counts as empty and has no
+    random strings in what those leave of the text. A null text counts as empty and has no
     spans. A column of the same name is replaced. Rows stay where they are: no shuffle.
     """
     body = F.coalesce(F.col(text), F.lit(""))
@@ -126,13 +133,12 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
         _spans(body, pattern, group, kind, rank, lambda value, least=least: F.length(value) >= least)
         for rank, (kind, pattern, group, least) in enumerate(PATTERNS)
     ]
-    widest, shortest = CLASSES[-1].alphabet, min(kind.window for kind in CLASSES)
-    random = _spans(body, f"[{widest}]{{{shortest},}}", 0, "entropy", len(PATTERNS), looks_random)
-    apart = lambda span: ~F.exists("_known", lambda x: (x["start"] < span["end"]) & (span["start"] < x["end"]))
+    blank = lambda rest, span: F.overlay(rest, F.repeat(F.lit(" "), span["end"] - span["start"]), span["start"] + 1, span["end"] - span["start"])
     return (
-        docs.withColumns({"_known": F.concat(*known), "_random": random})
-        .withColumn("secrets", F.array_sort(F.concat("_known", F.filter("_random", apart))))
-        .drop("_known", "_random")
+        docs.withColumn("_known", F.concat(*known))
+        .withColumn("_rest", F.aggregate("_known", body, blank))
+        .withColumn("secrets", F.array_sort(F.concat("_known", _spans(F.col("_rest"), CANDIDATE, 0, "entropy", len(PATTERNS), looks_random))))
+        .drop("_known", "_rest")
     )
 
 
