@@ -14,7 +14,7 @@ from repolens.llm.ranges import range_of
 
 WORDS = 5
 #: One hash in so many is kept.
-SCALE = 8
+SCALE = 2
 _CUT = -(1 << 63) + (1 << 64) // SCALE
 
 
