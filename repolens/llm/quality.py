@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled documents the model holds at most, terms, latent dimensions, voters, and documents scored at once.
-LABELLED, TERMS, DIMENSIONS, VOTERS, BLOCK = 4096, 1024, 48, 15, 512
+LABELLED, TERMS, DIMENSIONS, VOTERS, BLOCK = 4096, 2048, 48, 15, 512
 #: The last term counts words that repeat the one before; so many times as much as a byte pair.
 REPEAT_WEIGHT = 2
 
-_TERM_OF = ((np.arange(1 << 16, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(54)).astype(np.int64)
+_TERM_OF = ((np.arange(1 << 16, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(53)).astype(np.int64)
 
 
 class Model(NamedTuple):
@@ -51,6 +51,20 @@ def _units(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
+def _learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The parts of a model as bytes, from all labelled term counts; nothing without any."""
+    parts = [x for x in batches if len(x)]
+    if parts:
+        rows = pd.concat(parts).sort_values(["id", "terms"])
+        counts = np.frombuffer(b"".join(rows["terms"]), np.float32).reshape(-1, TERMS + 1)
+        rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
+        terms = counts * rarity
+        _, axes = np.linalg.eigh(terms.T @ terms)
+        basis = axes[:, ::-1][:, :DIMENSIONS].astype(np.float32)
+        model = Model(rarity, basis, _units(terms @ basis), rows["label"].to_numpy(np.float32))
+        yield pd.DataFrame({name: [part.tobytes()] for name, part in model._asdict().items()})
+
+
 def fit(docs: DataFrame, labels: DataFrame, usable: Column, row_id: str = "doc_id", text: str = "text", label: str = "quality") -> Model:
     """Learns from at most ``LABELLED`` labelled documents, those with the smallest hash of their id among
     rows of ``labels`` that are ``usable`` and have a label. Without any, all scores are 0.5."""
@@ -62,13 +76,11 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column, row_id: str = "doc_i
             yield pd.DataFrame({"id": rows["id"], "label": rows["_label"], "terms": [x.tobytes() for x in term_counts(rows["_text"].tolist())]})
 
     texts = docs.select(row_id, F.col(text).alias("_text")).join(F.broadcast(chosen), row_id).select(F.col(row_id).cast("string").alias("id"), "_label", "_text")
-    rows = texts.mapInPandas(count_terms, "id string, label double, terms binary").toPandas().sort_values(["id", "terms"])
-    counts = np.array([np.frombuffer(x, np.float32) for x in rows["terms"]]).reshape(-1, TERMS + 1)
-    rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    terms = counts * rarity
-    _, axes = np.linalg.eigh(terms.T @ terms)
-    basis = axes[:, ::-1][:, :DIMENSIONS].astype(np.float32)
-    return Model(rarity, basis, _units(terms @ basis), rows["label"].to_numpy(np.float32))
+    rows = texts.mapInPandas(count_terms, "id string, label double, terms binary").repartition(1)
+    # One task learns from these few rows, so the driver holds only the short vectors.
+    learned = rows.mapInPandas(_learn, "rarity binary, basis binary, vectors binary, labels binary").first()
+    rarity, basis, vectors, known = (np.frombuffer(x, np.float32) for x in learned or [b""] * 4)
+    return Model(rarity, basis.reshape(-1, DIMENSIONS), vectors.reshape(-1, DIMENSIONS), known)
 
 
 def vote(model: Model, texts: list[str | None]) -> np.ndarray:
