@@ -6,7 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.llm import fingerprints, line_dedup, mixing, near_dedup, packing, quality, secret_scan, sharding, substring_dedup, topk_search
+from repolens.llm import (
+    conversation_tree, fingerprints, language_model, lexical_search, line_dedup, mixing, near_dedup, packing, quality, secret_scan, sharding,
+    substring_dedup, topk_search,
+)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,3 +127,25 @@ def dedup_substrings(spark: SparkSession, folder: str) -> DataFrame:
     return left.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def trace_beginnings(spark: SparkSession, folder: str) -> DataFrame:
+    """What a cache of shared beginnings saves when conversations branch off: the first up to three turns of each are
+    those of the first conversation of its twenty, as if users had gone on from a few common openings."""
+    turns = conversation_tree.number_turns(spark.read.parquet(f"{folder}/conversations.parquet"))
+    conv_id = F.col("conv_id")
+    branched = conversation_tree.branch_off(turns, conv_id - conv_id % 20, (F.crc32(conv_id.cast("string")) % 4).cast("int"), 3)
+    return conversation_tree.beginnings_tree(branched).withColumnRenamed("saved_words", "saved_tokens")
+
+
+def search_benchmark_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that best match the terms of each benchmark item, to find where benchmarks leaked into the corpus."""
+    return lexical_search.search(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), 50)
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document under a model of four fifths of them. The documents marked as held out never
+    train; a twenty-fifth of all sets the mixture weights."""
+    part = F.crc32(F.col("doc_id").cast("string"))
+    scored = language_model.score_texts(_documents(spark, folder), part % 5 != 1, part % 25 == 2)
+    return scored.select("doc_id", (part % 5 == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
