@@ -11,17 +11,18 @@ block gets the totals back in the order in which it asked.
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repolens.llm.shingles import WordHashes
 from repolens.session import fresh_work_folder
 
 #: Bytes of text in a block, and about as many bytes of hashes in a range.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 8 << 20
 #: Stands for the end of a document, and for what precedes its first word.
 END = np.uint64(0)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -29,6 +30,10 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 STEPS = 60
 
 
+def _hash(word: bytes) -> int:
+    return int.from_bytes(blake2b(word, digest_size=8).digest())
+
+
 def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     mixed = (first ^ (first >> np.uint64(31))) * _MIX + second
     mixed = (mixed ^ (mixed >> np.uint64(29))) * _MIX
@@ -39,14 +44,15 @@ class Block:
     """The tokens of a block's documents: words with A-Z in lower case, parted by ASCII white space, then one end each."""
 
     def __init__(self, docs: pa.Table):
-        hashes = WordHashes()
-        parts = [np.array([END])]
-        for text in docs["text"]:
-            words = (text.as_py() or b"").lower().split()
-            parts.append(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)))
-            parts.append(parts[0])
-        self.sizes = np.array([len(x) + 1 for x in parts[1::2]])
-        codes = np.concatenate(parts)
+        split = pc.ascii_split_whitespace(pc.ascii_lower(docs["text"].combine_chunks()))
+        words, lengths = split.flatten(), pc.list_value_length(split).to_numpy(zero_copy_only=False)
+        filled = pc.binary_length(words).to_numpy(zero_copy_only=False) > 0  # white space at an edge leaves an empty word
+        doc = np.repeat(np.arange(len(docs)), lengths)[filled]
+        words = words.filter(pa.array(filled)).dictionary_encode()
+        hashes = np.array([_hash(word) for word in words.dictionary.cast(pa.binary()).to_pylist()], np.uint64)
+        codes = np.full(len(words) + len(docs) + 1, END)
+        codes[np.arange(len(words)) + doc + 1] = hashes[words.indices.to_numpy()]
+        self.sizes = np.bincount(doc, minlength=len(docs)) + 1
         self.context = codes[:-1]
         #: Distinct words, then distinct pairs, each with the places where they occur.
         self.grams = [np.unique(x, return_inverse=True) for x in (codes[1:], _pairs(codes[:-1], codes[1:]))]
@@ -187,7 +193,7 @@ def score_texts(docs: DataFrame, train: Column, tune: Column, row_id: str = "doc
     spark = docs.sparkSession
     yes = lambda mark: F.coalesce(mark, F.lit(False))
     rows = docs.select(
-        F.col(row_id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"),
+        F.col(row_id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"),
         (yes(train) & ~yes(tune)).alias("train"), yes(tune).alias("tune"),
     )
     size = F.octet_length("text") + 1

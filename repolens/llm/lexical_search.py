@@ -13,6 +13,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from repolens.llm.ranges import long_table
-from repolens.llm.shingles import WordHashes
 from repolens.llm.topk_search import select_best
 from repolens.session import fresh_work_folder
 
 #: Letters, digits and all characters beyond ASCII make terms; A-Z count as a-z and all else parts them.
 _TERM_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 #: Frequencies that a signature tells apart. A score grows little beyond the last.
-STEPS = np.array([1, 2, 3, 4, 6, 8, 12, 16, 32])
+STEPS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 16, 24, 40, 80])
 #: Bits that an entry sets, and the least number of bits a signature has for each.
-BITS, BITS_AN_ENTRY = 4, 8
+BITS, BITS_AN_ENTRY = 6, 12
 #: Bytes of queries searched for at once; terms times documents looked at together.
 QUERY_BYTES, CELLS = 1 << 18, 1 << 22
 
@@ -46,9 +46,9 @@ def _places(words: np.ndarray, step: np.ndarray | int) -> np.ndarray:
     return mixed[..., None] + np.arange(BITS, dtype=np.uint64) * ((mixed >> np.uint64(17)) | np.uint64(1))[..., None]
 
 
-def signature(counts: Counter, hashes: WordHashes) -> bytes:
+def signature(counts: Counter) -> bytes:
     """The Bloom filter of a document, about twice as wide as another when it has twice the entries."""
-    words = np.fromiter(map(hashes.__getitem__, counts), np.uint64, len(counts))
+    words = np.fromiter(map(crc32, counts), np.uint64, len(counts))
     reached = np.searchsorted(STEPS, np.fromiter(counts.values(), np.int64, len(counts)), "right")
     first = np.cumsum(reached) - reached
     step = np.arange(reached.sum()) - np.repeat(first, reached)
@@ -58,10 +58,9 @@ def signature(counts: Counter, hashes: WordHashes) -> bytes:
 
 
 def index_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = WordHashes()
     for batch in batches:
         found = [terms(text.as_py()) for text in batch["text"]]
-        signatures = [signature(Counter(x), hashes) for x in found]
+        signatures = [signature(Counter(x)) for x in found]
         yield pa.RecordBatch.from_arrays([batch["id"], pa.array([len(x) for x in found], pa.int64()), pa.array(signatures)], ["id", "n_terms", "signature"])
 
 
@@ -84,7 +83,7 @@ class Queries:
         self.ids, self.documents, self.length = list(items), documents, length
         self.weights = {t: math.floor(1000 * math.log((2 * documents + 2) / (2 * n + 1))) for t, n in frequency.items()}
         known = {t: i for i, t in enumerate(self.weights)}
-        self.words = np.fromiter(map(WordHashes().__getitem__, known), np.uint64, len(known))
+        self.words = np.fromiter(map(crc32, known), np.uint64, len(known))
         self.held = [[t for t in found if t in known] for found in items.values()]
         self.rows = [np.array([known[t] for t in found], int) for found in self.held]
 
@@ -187,9 +186,9 @@ def search(docs: DataFrame, items: DataFrame, k: int, row_id: str = "doc_id", it
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(row_id).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
-    folder = fresh_work_folder(spark, "lexical-index")
-    rows.mapInArrow(index_documents, "id long, n_terms long, signature binary").write.parquet(folder)
-    index = spark.read.schema("id long, n_terms long, signature binary").parquet(folder)
+    folder = fresh_work_folder(spark, "lexical-search")
+    rows.mapInArrow(index_documents, "id long, n_terms long, signature binary").write.parquet(f"{folder}/index")
+    index = spark.read.schema("id long, n_terms long, signature binary").parquet(f"{folder}/index")
     documents, length = index.where("n_terms > 0").agg(F.count("*"), F.sum("n_terms")).first()
     index = index.where("id IS NOT NULL AND n_terms > 0")
 
@@ -208,14 +207,17 @@ def search(docs: DataFrame, items: DataFrame, k: int, row_id: str = "doc_id", it
         def pairs(pick, queries: Queries = queries) -> DataFrame:
             return index.mapInArrow(_bounded(queries, pick), "query long, id long, score long")
 
-        def rescored(pairs: DataFrame, queries: Queries = queries) -> DataFrame:
+        def rescored(pairs: DataFrame, name: str, queries: Queries = queries) -> DataFrame:
+            # Written first, so that Spark knows how few they are before it decides whether the texts must move.
             chosen = pairs.groupBy("id").agg(F.collect_set("query").alias("queries"))
+            chosen.write.parquet(f"{folder}/{name}-{block}")
+            chosen = spark.read.schema("id long, queries array<long>").parquet(f"{folder}/{name}-{block}")
             scored = rows.join(chosen, "id").select("id", "text", "queries").mapInArrow(_rescore(queries), "query long, id long, score long")
             return _best(scored.where("score > 0"), k)
 
         least = np.zeros(len(queries.ids), np.int64)
-        for row in rescored(_best(pairs(_greatest(k)), k)).where(F.col("rank") == k).collect():
+        for row in rescored(_best(pairs(_greatest(k)), k), "greatest").where(F.col("rank") == k).collect():
             least[row["query"]] = row["score"]
         item = F.get(long_table(queries.ids), F.col("query").cast("int"))
-        found = found.unionByName(rescored(pairs(_reaching(least))).select(item.alias(item_id), "rank", F.col("id").alias(row_id), "score"))
+        found = found.unionByName(rescored(pairs(_reaching(least)), "reaching").select(item.alias(item_id), "rank", F.col("id").alias(row_id), "score"))
     return found

@@ -88,9 +88,8 @@ def test_bounds_are_never_below_scores():
     found = [lexical_search.terms(t) for t in corpus]
     frequency = Counter(t for x in found for t in set(x))
     asked = lexical_search.Queries({i: set(x) for i, x in enumerate(found[:20])}, frequency, len(found), sum(map(len, found)))
-    hashes = lexical_search.WordHashes()
     for text, own in zip(corpus, found, strict=True):
-        signature = np.frombuffer(lexical_search.signature(Counter(own), hashes), np.uint8)[None]
+        signature = np.frombuffer(lexical_search.signature(Counter(own)), np.uint8)[None]
         bounds = asked.bounds(np.array([len(own)]), signature)[:, 0]
         assert (bounds >= asked.scores(text, list(range(20)))).all()
 
