@@ -19,10 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repolens.session import fresh_work_folder
-
 #: Bytes of text in a block, and about as many bytes of hashes in a range.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Stands for the end of a document, and for what precedes its first word.
 END = np.uint64(0)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -59,7 +57,7 @@ class Block:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Little-endian bytes, all first bytes before all second ones: ascending hashes then compress well."""
+    """All first bytes of the values, then all second ones, and so on: ascending hashes and small counts then compress well."""
     return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
@@ -78,9 +76,11 @@ def _ddl(schema: pa.Schema) -> str:
 
 _KEY = [("n", pa.int32()), ("part", pa.int32()), ("block", pa.int64())]
 _ASKED = pa.schema(_KEY + [(x, pa.binary()) for x in ("grams", "kept", "held")])
-_ANSWERS = pa.schema(_KEY + [(x, pa.binary()) for x in ("kept", "held")] + [(x, pa.int64()) for x in ("tokens_kept", "tokens_held", "known")])
-_CELLS = pa.schema([(x, pa.float64()) for x in ("bucket", "pair_scale", "word_scale", "tokens", "pair", "word", "uniform")])
-_SCORES = pa.schema([(x, pa.int64()) for x in ("id", "n_tokens", "n_known")] + [(x, pa.float64()) for x in ("base_score", "score")])
+_SIZES = [(x, pa.int64()) for x in ("tokens_kept", "tokens_held", "known")]
+_ANSWERS = pa.schema(_KEY + [(x, pa.binary()) for x in ("kept", "held")] + _SIZES)
+_MODEL = pa.schema(_KEY[:2] + [("tokens", pa.int64()), ("known_words", pa.int64()), ("weights", pa.binary())])
+_CELLS = pa.schema([(x, pa.float64()) for x in ("bucket", "pair_scale", "word_scale", "tokens", "pair", "word")])
+_SCORES = pa.schema([(x, pa.int64()) for x in ("id", "n_tokens", "n_known")] + [(x, pa.float64()) for x in ("base_score", "score")] + [("train_tokens", pa.int64())])
 
 
 def _ask(ranges: int):
@@ -132,12 +132,16 @@ class Counts:
         places = np.searchsorted(words, block.context)
         self.before = np.where(block.context == END, totals[0][0], totals[0][np.minimum(places, len(words) - 1)])
 
-    def estimates(self, tokens: int, known: int) -> tuple[np.ndarray, np.ndarray]:
-        """The bucket of each token's context, and the three estimates. One without a base gives way to the next."""
-        uniform = np.full(len(self.word), 1 / (known + 1))
-        word = self.word / tokens if tokens else uniform
-        pair = np.where(self.before > 0, self.pair / np.maximum(self.before, 1), word)
-        return np.frexp(self.before.astype(float))[1], np.stack([pair, word, uniform])
+    def buckets(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bucket of each token's context, and the share of the contexts that the token follows. Unseen contexts are in bucket 0."""
+        return np.frexp(self.before.astype(float))[1], self.pair / np.maximum(self.before, 1)
+
+
+def estimates(bucket: np.ndarray, pair: np.ndarray, word: np.ndarray, tokens: int, known: int) -> np.ndarray:
+    """The three estimates of each token, from its pair's share and its word's count. One without a base gives way to the next."""
+    uniform = np.full(len(word), 1 / (known + 1))
+    word = word / tokens if tokens else uniform
+    return np.stack([np.where(bucket > 0, pair, word), word, uniform])
 
 
 def learn_weights(bucket: np.ndarray, count: np.ndarray, estimates: np.ndarray) -> np.ndarray:
@@ -156,30 +160,39 @@ def learn_weights(bucket: np.ndarray, count: np.ndarray, estimates: np.ndarray)
     return steps(np.repeat(overall, 64, axis=0), bucket, overall)
 
 
-def _tuning_cells(tokens: int, known: int):
-    """Sums over the tokens of a block in cells of like estimates: some thousand cells, however many tokens."""
-    def cells(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        bucket, estimates = Counts(Block(docs), answers, ("kept",)).estimates(tokens, known)
-        scales = [np.round(np.log2(np.maximum(x, 1e-18)) * 4) for x in estimates[:2]]
-        cell, at = np.unique(np.stack([bucket, *scales]), axis=1, return_inverse=True)
-        sums = [np.bincount(at.ravel(), x) for x in (np.ones(len(bucket)), *estimates)]
-        return _table(_CELLS, [*cell, *sums])
-
-    return cells
-
-
-def _score(tokens: int, known: int, weights: np.ndarray):
-    def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        block = Block(docs)
-        counts = Counts(block, answers, ("kept", "held"))
-        bucket, estimates = counts.estimates(tokens, known)
-        base = np.log10((counts.word + 0.5) / (tokens + 0.5 * (known + 1)))
-        mixed = np.log10((weights[bucket].T * estimates).sum(axis=0))
-        first = np.cumsum(block.sizes) - block.sizes
-        sums = [np.add.reduceat(x, first) for x in ((counts.word > 0).astype(np.int64), base, mixed)]
-        return _table(_SCORES, [docs["id"], block.sizes, *sums])
-
-    return score
+def _tuning_cells(docs: pa.Table, answers: pa.Table) -> pa.Table:
+    """Sums over the tokens of a tuning block in cells of like counts: some thousand cells, however many tokens. Other
+    blocks give none."""
+    if docs["block"][0].as_py() >= 0:
+        return _CELLS.empty_table()
+    counts = Counts(Block(docs), answers, ("kept",))
+    bucket, pair = counts.buckets()
+    scales = [np.round(np.log2(np.maximum(x, 1e-18)) * 4) for x in (pair, counts.word)]
+    cell, at = np.unique(np.stack([bucket, *scales]), axis=1, return_inverse=True)
+    return _table(_CELLS, [*cell, *(np.bincount(at.ravel(), x) for x in (np.ones(len(pair)), pair, counts.word))])
+
+
+def _learn(cells: pa.Table, sizes: pa.Table) -> pa.Table:
+    """The model: its sizes, and the mixture weights learned from all tuning cells. It goes to part 0 of the words,
+    where every block has the end."""
+    kept, held, known = (pc.sum(sizes[x]).as_py() or 0 for x, _ in _SIZES)
+    bucket, count, pair, word = (cells[x].to_numpy() for x in ("bucket", "tokens", "pair", "word"))
+    weights = learn_weights(bucket.astype(int), count, estimates(bucket, pair / count, word / count, kept, known).T)
+    return _table(_MODEL, [[1], [0], [kept + held], [known], [weights.tobytes()]])
+
+
+def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
+    model = answers.filter(pc.field("weights").is_valid())
+    tokens, known = (model[x][0].as_py() for x in ("tokens", "known_words"))
+    weights = np.frombuffer(model["weights"][0].as_py()).reshape(-1, 3)
+    block = Block(docs)
+    counts = Counts(block, answers, ("kept", "held"))
+    bucket, pair = counts.buckets()
+    base = np.log10((counts.word + 0.5) / (tokens + 0.5 * (known + 1)))
+    mixed = np.log10((weights[bucket].T * estimates(bucket, pair, counts.word, tokens, known)).sum(axis=0))
+    first = np.cumsum(block.sizes) - block.sizes
+    sums = [np.add.reduceat(x, first) for x in ((counts.word > 0).astype(np.int64), base, mixed)]
+    return _table(_SCORES, [docs["id"], block.sizes, *sums, np.full(len(docs), tokens)])
 
 
 def score_texts(docs: DataFrame, train: Column, tune: Column, row_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -189,8 +202,9 @@ def score_texts(docs: DataFrame, train: Column, tune: Column, row_id: str = "doc
     ``train`` and ``tune`` mark the documents to learn from. Those under ``tune`` set the mixture weights while the others
     give the counts; for the scores both count. A null text counts as empty: an end only. A null mark means no. Rows are scored each
     for itself, also with a null or repeated id. With nothing to learn from, all tokens are as likely as an unknown word.
+
+    All is one plan, in which the blocks of texts are dealt out once and serve all three steps.
     """
-    spark = docs.sparkSession
     yes = lambda mark: F.coalesce(mark, F.lit(False))
     rows = docs.select(
         F.col(row_id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"),
@@ -201,17 +215,12 @@ def score_texts(docs: DataFrame, train: Column, tune: Column, row_id: str = "doc
     place = F.xxhash64("id", "text")
     rows = rows.withColumn("block", F.when(F.col("tune"), -1 - F.pmod(place, F.lit(tuning))).otherwise(F.pmod(place, F.lit(blocks))))
 
-    folder = fresh_work_folder(spark, "language-model")
-    asked = rows.groupBy("block").applyInArrow(_ask(blocks), _ddl(_ASKED))
-    asked.groupBy("n", "part").applyInArrow(_answer, _ddl(_ANSWERS)).write.parquet(folder)
-    answers = spark.read.schema(_ddl(_ANSWERS)).parquet(folder)
-    kept, held, known = (x or 0 for x in answers.where("block IS NULL AND n = 1").agg(*map(F.sum, ("tokens_kept", "tokens_held", "known"))).first())
-
-    asking = lambda part: rows.where(part).groupBy("block").cogroup(answers.where("block IS NOT NULL").where(part).groupBy("block"))
-    cells = asking(F.col("block") < 0).applyInArrow(_tuning_cells(kept, known), _ddl(_CELLS))
+    by_block = rows.groupBy("block")
+    answers = by_block.applyInArrow(_ask(blocks), _ddl(_ASKED)).groupBy("n", "part").applyInArrow(_answer, _ddl(_ANSWERS))
+    totals, sizes = answers.where("block IS NOT NULL"), answers.where("block IS NULL AND n = 1")
+    cells = by_block.cogroup(totals.groupBy("block")).applyInArrow(_tuning_cells, _ddl(_CELLS))
     keys, sums = _CELLS.names[:3], _CELLS.names[3:]
-    cells = cells.groupBy(*keys).agg(*(F.sum(x).alias(x) for x in sums)).toArrow()
-    count, *estimates = (cells[x].to_numpy() for x in sums)
-    weights = learn_weights(cells["bucket"].to_numpy().astype(int), count, np.stack(estimates, axis=1) / count[:, None])
-    scored = asking(F.lit(True)).applyInArrow(_score(kept + held, known, weights), _ddl(_SCORES))
-    return scored.select(F.col("id").alias(row_id), "n_tokens", "n_known", F.lit(kept + held).cast("long").alias("train_tokens"), "base_score", "score")
+    cells = cells.groupBy(*keys).agg(*(F.sum(x).alias(x) for x in sums)).withColumn("n", F.lit(1))
+    model = cells.groupBy("n").cogroup(sizes.groupBy("n")).applyInArrow(_learn, _ddl(_MODEL))
+    scored = by_block.cogroup(totals.join(F.broadcast(model), ["n", "part"], "left").groupBy("block")).applyInArrow(_score, _ddl(_SCORES))
+    return scored.withColumnRenamed("id", row_id)
