@@ -11,7 +11,7 @@ a backfill, a single run and the streaming refresh all rely on.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +34,8 @@ from repolens.operators.normalize import (
     normalize_pull_requests,
     normalize_reviews,
 )
-from repolens.schemas import STORE_SCHEMAS
+from repolens.schemas import COLLECTION_RUNS, STORE_SCHEMAS
+from repolens.sources.lasting_store import LastingStore
 from repolens.sources.records import Landing
 from repolens.sources.store import Store, read_store, table_row_counts, write_store
 
@@ -179,36 +180,34 @@ def backfill(
     return table_row_counts(read_store(spark, store_folder))
 
 
-def collect_run(
-    spark: SparkSession,
-    landing: Landing,
-    run_id: int,
-    current_folder: str,
-    out_folder: str,
-    qualify: bool = False,
-    dedupe_reviews: bool = False,
-) -> DataFrame:
-    """Collect one landed run onto the store in ``current_folder`` and write the
-    updated store to ``out_folder``. Only the run's records are read: the
-    ``run_id`` filter reaches the Parquet scans. Returns row counts per table.
+def collect_into(store: LastingStore, records: LandedRecords, runs: DataFrame, qualify: bool = False) -> None:
+    """Collect ``runs`` and add what they bring to a lasting store; the data already stored is left alone.
+
+    The filter on the range of run ids reaches the Parquet scans, so a run reads little more than its own records.
+    Nothing happens when there are no runs."""
+    low, high = runs.agg(F.min("run_id"), F.max("run_id")).first()
+    if low is None:
+        return
+    within = F.col("run_id").between(F.lit(low), F.lit(high))
+    batch = collect_batch(LandedRecords(*[getattr(records, f.name).where(within) for f in fields(LandedRecords)]), runs, qualify)
+    for df in batch.shared:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tables = {"pull_requests": batch.prs, "commits": batch.commits, "reviews": batch.reviews, "weekly_code_stats": batch.weekly}
+        store.add(tables, runs.select(*COLLECTION_RUNS.fieldNames()))
+    finally:
+        for df in batch.shared:
+            df.unpersist()
+
+
+def collect_run(landing: Landing, run_id: int, store: LastingStore, qualify: bool = False) -> DataFrame:
+    """Collect one landed run into a lasting store and return row counts per table.
 
     A PR created before the run's cut-off is not refreshed, so a late merge is
     missed, as with any single collection."""
     run = landing.runs.where(F.col("run_id") == F.lit(run_id))
-    records = LandedRecords(
-        *[
-            t.where(F.col("run_id") == F.lit(run_id))
-            for t in (
-                landing.pr_records,
-                landing.review_records,
-                landing.commit_records,
-                landing.code_frequency_responses,
-            )
-        ]
-    )
-    current = read_store(spark, current_folder)
-    write_collected_store(records, run, out_folder, current, qualify, dedupe_reviews)
-    return table_row_counts(read_store(spark, out_folder))
+    collect_into(store, LandedRecords.of(landing), run, qualify)
+    return table_row_counts(store.read())
 
 
 # ---------------------------------------------------------------- older store

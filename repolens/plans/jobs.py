@@ -26,6 +26,7 @@ from repolens.operators.normalize import normalize_reviews as _normalize_reviews
 from repolens.plans import ingest, reports
 from repolens.session import fresh_work_folder, use_utc
 from repolens.sources.export import export_reports as _export, read_exported_reports
+from repolens.sources.lasting_store import LastingStore
 from repolens.sources.records import Landing
 from repolens.sources.store import Store, read_store, scan_weekly_code_stats
 from repolens.streaming import commits as commit_stream
@@ -372,15 +373,15 @@ def write_and_scan_store(spark: SparkSession, folder: str) -> DataFrame:
     return scan_weekly_code_stats(spark, target)
 
 
-def collect_run(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
-    """Collect run ``run_id`` (default: the latest landed run) onto the store
-    of all earlier runs; row counts per table after the run."""
+def collect_run(spark: SparkSession, folder: str, run_id: int | None = None, store: str | None = None) -> DataFrame:
+    """Collect run ``run_id`` (default: the latest landed run) into the lasting store in the folder ``store``; row
+    counts per table after the run. Without a folder the run comes onto a new store of all earlier runs."""
     landing = _landing(spark, folder)
     r = run_id if run_id is not None else _latest_run_id(landing)
-    before = landing.runs.where(F.col("run_id") < F.lit(r))
-    current = fresh_work_folder(spark, "store")
-    ingest.write_collected_store(ingest.LandedRecords.of(landing), before, current)
-    return ingest.collect_run(spark, landing, r, current, fresh_work_folder(spark, "store"))
+    target = LastingStore(spark, store or fresh_work_folder(spark, "store"), every_review=True)
+    if store is None:
+        ingest.collect_into(target, ingest.LandedRecords.of(landing), landing.runs.where(F.col("run_id") < F.lit(r)))
+    return ingest.collect_run(landing, r, target)
 
 
 def migrate_legacy_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -442,6 +443,14 @@ def incremental_refresh(spark: SparkSession, folder: str, work: str | None = Non
     return refresh.refreshed_row_counts(spark, f"{work}/store")
 
 
+def refresh_lasting_store(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """The refresh as a scheduler runs it: separate calls on one store, each of which applies only the runs landed
+    since the call before. What each call applied, and the rows of each table after it."""
+    landing = _landing(spark, folder)
+    records = ingest.LandedRecords.of(landing)
+    return refresh.refresh_in_steps(spark, landing.runs, records, work or fresh_work_folder(spark, "store"))
+
+
 def stream_commits(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Stream commit records into the commits table; the final table. A later
     call with the same ``work`` folder reads only what has landed since."""

@@ -1,15 +1,11 @@
-"""Incremental refresh: apply each newly landed run to the store exactly once.
-
-The run manifest is read as a stream. Each micro-batch holds the manifest rows
-of finished runs; ``foreachBatch`` collects exactly those runs onto the latest
-store version and writes the next version. Reviews are deduplicated because
-consecutive runs always overlap. The stream checkpoint holds the durable
-progress: after a stop, ``availableNow`` resumes with the runs not yet applied,
-and a batch interrupted mid-write is replayed onto the same earlier version.
-
-Merges let the later run win, so a batch that brings a run older than one already
-applied can't be merged onto the store. Each version lists the runs in it; after such
-a late arrival the store is built anew from all of them.
+"""Incremental refresh: apply each newly landed run to a lasting store exactly once.
+
+The store itself lists the runs in it, so a refresh applies those manifest rows that it lacks, in one call after
+another or in the micro-batches of a stream over the manifest. A batch that is replayed after a stop finds its runs
+applied. Reviews are kept once because consecutive runs always overlap.
+
+A run may land after newer ones. Stored rows keep their arrival order (``repolens.operators.states``), so it is
+added like any other and takes its place before them.
 """
 
 from __future__ import annotations
@@ -17,39 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.plans.ingest import LandedRecords, write_collected_store
+from repolens.plans.ingest import LandedRecords, collect_into
 from repolens.schemas import COLLECTION_RUNS
-from repolens.sources.store import Store, read_store, table_row_counts
-from repolens.streaming.versions import VersionLog
-
-
-def _records_between(records: LandedRecords, low: int, high: int) -> LandedRecords:
-    """The record tables limited to a run-id range. The range is a plain
-    filter, so Parquet row-group statistics skip what the batch cannot use."""
-    between = F.col("run_id").between(F.lit(low), F.lit(high))
-    return LandedRecords(
-        records.pr_records.where(between),
-        records.review_records.where(between),
-        records.commit_records.where(between),
-        records.code_frequency_responses.where(between),
-    )
+from repolens.session import ensure_checkpoint_dir
+from repolens.sources.lasting_store import LastingStore
+from repolens.sources.store import Store, table_row_counts
 
 
-def refresh_batch(
-    records: LandedRecords,
-    runs: DataFrame,
-    current: Store | None,
-    folder: str,
-    qualify: bool = False,
-) -> bool:
-    """Collect the manifest rows ``runs`` onto ``current`` and write the new
-    store to ``folder``; False when ``runs`` is empty."""
-    bounds = runs.agg(F.min("run_id").alias("lo"), F.max("run_id").alias("hi")).first()
-    if bounds["lo"] is None:
-        return False
-    limited = _records_between(records, bounds["lo"], bounds["hi"])
-    write_collected_store(limited, runs, folder, current, qualify, dedupe_reviews=True)
-    return True
+def apply_new_runs(store: LastingStore, runs: DataFrame, records: LandedRecords, qualify: bool = False) -> DataFrame:
+    """Apply the manifest rows that the store lacks, and return those."""
+    known = store.applied_runs().select("run_id")
+    # Kept as a table of its own: once applied, the runs would no longer be new.
+    new = runs.select(*COLLECTION_RUNS.fieldNames()).join(known, "run_id", "left_anti").checkpoint()
+    collect_into(store, records, new, qualify)
+    return new
 
 
 def start_refresh(
@@ -58,28 +35,17 @@ def start_refresh(
     records: LandedRecords,
     store_root: str,
     checkpoint: str,
-    initial_store: str | None = None,
     qualify: bool = False,
     max_files_per_trigger: int | None = None,
 ):
     """Start the refresh stream over the manifest files in ``manifest_folder``
     (a folder or a path pattern), with the ``availableNow`` trigger, and
     return the running query."""
-    versions = VersionLog(spark, store_root)
+    store = LastingStore(spark, store_root)
+    ensure_checkpoint_dir(spark)
 
     def apply_runs(batch: DataFrame, epoch: int) -> None:
-        previous = versions.latest(before=epoch) or initial_store
-        applied = spark.createDataFrame([], COLLECTION_RUNS)
-        if previous is not None and previous != initial_store:
-            applied = spark.read.schema(COLLECTION_RUNS).parquet(f"{previous}/applied_runs")
-        known = applied.agg(F.max("run_id")).first()[0]
-        every = applied.unionByName(batch.select(*COLLECTION_RUNS.fieldNames()))
-        if known is not None and not batch.where(F.col("run_id") < known).isEmpty():
-            batch, previous = every, initial_store
-        current = read_store(spark, previous) if previous is not None else None
-        if refresh_batch(records, batch, current, versions.folder(epoch), qualify):
-            every.write.mode("overwrite").parquet(f"{versions.folder(epoch)}/applied_runs")
-            versions.record(epoch)
+        apply_new_runs(store, batch, records, qualify)
 
     reader = spark.readStream.schema(COLLECTION_RUNS)
     if max_files_per_trigger:
@@ -102,12 +68,23 @@ def run_refresh(spark: SparkSession, *args, **kwargs) -> None:
 
 
 def refreshed_store(spark: SparkSession, store_root: str) -> Store:
-    """The latest store version the refresh wrote."""
-    latest = VersionLog(spark, store_root).latest()
-    if latest is None:
-        raise FileNotFoundError(f"no refreshed store under {store_root}")
-    return read_store(spark, latest)
+    """The four tables as the refresh keeps them."""
+    return LastingStore(spark, store_root).read()
 
 
 def refreshed_row_counts(spark: SparkSession, store_root: str) -> DataFrame:
     return table_row_counts(refreshed_store(spark, store_root))
+
+
+def refresh_in_steps(spark: SparkSession, runs: DataFrame, records: LandedRecords, store_root: str) -> DataFrame:
+    """The scheduled refresh as three separate calls on one store: on the runs landed before the latest landing's
+    day, on all runs, and again on all. One row for each call and table: ``call``, ``table``, ``runs_applied`` and ``rows``."""
+    ensure_checkpoint_dir(spark)
+    last_day = F.date_trunc("day", F.lit(runs.agg(F.max("landed_at")).first()[0]))
+    calls = []
+    for call, seen in enumerate((runs.where(F.col("landed_at") < last_day), runs, runs), 1):
+        # Each call opens the store anew, as a scheduled job does.
+        applied = apply_new_runs(LastingStore(spark, store_root), seen, records).count()
+        counts = refreshed_row_counts(spark, store_root)
+        calls += [(call, row["table"], applied, row["rows"]) for row in counts.collect()]
+    return spark.createDataFrame(calls, "call int, table string, runs_applied long, rows long")
