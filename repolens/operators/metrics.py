@@ -8,6 +8,8 @@ formed from exact integer sums and rounded in integer arithmetic
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from repolens.functions import (
 )
 from repolens.operators.joins import first_eligible_reviews
 from repolens.operators.ranking import rank_all, top_k, top_k_per_group
+from repolens.sources.store import Store
 
 # ---------------------------------------------------------------- lead time
 
@@ -117,6 +120,57 @@ def summary_by_repo(prs: DataFrame, commits: DataFrame) -> DataFrame:
     ).orderBy("repo")
 
 
+def stock_by_repo(store: Store) -> DataFrame:
+    """What the store holds for each repository in any of its tables: rows, merged PRs and summed line counts."""
+    columns = ("pull_requests", "merged", "reviews", "commits", "additions", "deletions")
+    one = F.lit(1)
+    parts = [
+        store.pull_requests.select("repo", one.alias("pull_requests"), F.col("merged_at").isNotNull().cast("int").alias("merged")),
+        store.reviews.select("repo", one.alias("reviews")),
+        store.commits.select("repo", one.alias("commits")),
+        store.weekly_code_stats.select("repo", "additions", "deletions"),
+    ]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return rows.groupBy("repo").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in columns])
+
+
+def monthly_activity(store: Store) -> DataFrame:
+    """One row for each repository and UTC month in which a PR was opened or merged, a review submitted, a commit
+    written or a week of line counts began. Counts are 0 and means 0.0 where nothing of their kind happened.
+
+    Authors are counted from one row for each author, so a busy month moves no more than its people."""
+    def month(time):
+        return F.date_format(time, "yyyy-MM").alias("month")
+
+    def count(rows: DataFrame, time: str, name: str) -> DataFrame:
+        return rows.where(F.col(time).isNotNull()).groupBy("repo", month(time)).agg(F.count("*").alias(name))
+
+    prs = store.pull_requests
+    merged = pr_lead_times(prs.withColumn("repo", F.struct("repo", month("merged_at"))))
+    # A wait runs from the PR's creation, which gives its month without another join.
+    waits = first_eligible_reviews(store.reviews, prs).where("wait_seconds IS NOT NULL")
+    opened = F.timestamp_seconds(F.unix_seconds("first_review_at") - F.col("wait_seconds"))
+    people = store.commits.where("committed_at IS NOT NULL").groupBy("repo", month("committed_at"), "author").agg(F.count("*").alias("n"))
+    weeks = store.weekly_code_stats.groupBy("repo", month(F.timestamp_seconds("week_ts")))
+    parts = [
+        count(prs, "created_at", "prs_opened"),
+        merged.groupBy("repo.repo", "repo.month").agg(F.count("*").alias("prs_merged"), F.sum("lead_seconds").alias("lead")),
+        waits.groupBy("repo", month(opened)).agg(F.count("*").alias("waits"), F.sum("wait_seconds").alias("wait")),
+        count(store.reviews, "submitted_at", "reviews"),
+        people.groupBy("repo", "month").agg(F.sum("n").alias("commits"), F.count("*").alias("authors")),
+        weeks.agg(F.sum("additions").alias("additions"), F.sum("deletions").alias("deletions")),
+    ]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    numbers = [c for c in rows.columns if c not in ("repo", "month")]
+    sums = rows.groupBy("repo", "month").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in numbers])
+    return sums.select(
+        "repo", "month", "prs_opened", "prs_merged",
+        _mean_hours(F.col("lead"), F.col("prs_merged")).alias("avg_lead_time_hours"),
+        _mean_hours(F.col("wait"), F.col("waits")).alias("avg_review_wait_hours"),
+        "reviews", "commits", "authors", "additions", "deletions",
+    )
+
+
 # ---------------------------------------------------------------- commits over time
 
 

@@ -50,16 +50,17 @@ def normalize_pull_requests(pr_records: DataFrame, qualify: bool = False) -> Dat
     return rows.where(F.col("created_at").isNotNull())
 
 
-def normalize_commits(commit_records: DataFrame, qualify: bool = False) -> DataFrame:
+def normalize_commits(commit_records: DataFrame, qualify: bool = False, extra: list[Column] | None = None) -> DataFrame:
     """Commit rows: the author's display name as landed and the author time
     (not the committer time). Records without author, name or a parseable date
-    are dropped; message and committer are never read."""
+    are dropped; message and committer are only read when ``extra`` columns ask for them."""
     rows = commit_records.select(
         *COMMIT_KEY,
         "sha",
         repo_name(qualify),
         F.col("commit.author.name").alias("author"),
         parse_instant(F.col("commit.author.date")).alias("committed_at"),
+        *(extra or []),
     )
     return rows.where(F.col("author").isNotNull() & F.col("committed_at").isNotNull())
 

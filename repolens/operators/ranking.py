@@ -44,30 +44,23 @@ def top_k_per_group(
 
 
 def rank_all(counts: DataFrame, name: str, count: str = "count") -> DataFrame:
-    """Every row with its 1-based ``rank``, without moving all rows to one task.
+    """Every row with its 1-based ``rank``, sorted by it."""
+    return rank_rows(counts, rank_order(name, count)).select("rank", name, count).orderBy("rank")
+
+
+def rank_rows(rows: DataFrame, order: list[Column]) -> DataFrame:
+    """Adds the 1-based ``rank`` of every row in ``order``, without moving all rows to one task.
 
     Rows are range-partitioned on the order, numbered within each partition,
     and shifted by the sizes of the partitions before them. The partitioned
     rows are checkpointed first so that both uses see the same partitions; the
     offsets table has one row per partition and is broadcast."""
-    spark = counts.sparkSession
+    spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
-    order = rank_order(name, count)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = (
-        counts.repartitionByRange(n, *order)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint()
-    )
-    local = parts.withColumn(
-        "_row", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    )
+    parts = rows.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    local = parts.withColumn("_row", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"),
-    )
-    ranked = local.join(F.broadcast(offsets), "_part").select(
-        (F.col("_offset") + F.col("_row")).cast("long").alias("rank"), name, count
-    )
-    return ranked.orderBy("rank")
+    offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
+    rank = (F.col("_offset") + F.col("_row")).cast("long")
+    return local.join(F.broadcast(offsets), "_part").withColumn("rank", rank).drop("_part", "_row", "_offset")

@@ -55,9 +55,10 @@ def _arrival(rows: DataFrame) -> Column:
     return F.struct(*[known[f.name].cast(f.dataType).alias(f.name) for f in ARRIVAL])
 
 
-def as_states(rows: DataFrame, rule: Rule) -> DataFrame:
-    """Collected rows, or rows of an older store that come before all runs, as states: one for each key."""
-    columns = state_schema(rule.table).fieldNames()
+def as_states(rows: DataFrame, rule: Rule, keep: list[str] | None = None) -> DataFrame:
+    """Collected rows, or rows of an older store that come before all runs, as states: one for each key. ``keep`` names
+    columns of a wider key than the table's own."""
+    columns = [*(keep or []), *state_schema(rule.table).fieldNames()]
     return combine(rows.withColumns({"first_seen": _arrival(rows), "last_seen": _arrival(rows)}).select(*columns), rule)
 
 

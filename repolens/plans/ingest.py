@@ -36,7 +36,8 @@ from repolens.operators.normalize import (
 )
 from repolens.schemas import COLLECTION_RUNS, STORE_SCHEMAS
 from repolens.sources.lasting_store import LastingStore
-from repolens.sources.records import Landing
+from repolens.sources.pages import landed_pages
+from repolens.sources.records import Landing, read_records
 from repolens.sources.store import Store, read_store, table_row_counts, write_store
 
 
@@ -72,6 +73,11 @@ class LandedRecords:
             landing.code_frequency_responses,
         )
 
+    @classmethod
+    def of_pages(cls, spark: SparkSession, root: str, run_ids: list[int] | None = None) -> "LandedRecords":
+        """The records of landed JSON page files, of the named runs or of all."""
+        return cls(**landed_pages(spark, root, run_ids))
+
 
 def _of_runs(records: DataFrame, run_ids: DataFrame) -> DataFrame:
     """Records of the given runs only: a run still landing has no manifest row
@@ -264,3 +270,18 @@ def migrate_legacy_store(
     )
     write_store(store, store_folder)
     return table_row_counts(read_store(spark, store_folder))
+
+
+def collect_pages(spark: SparkSession, root: str, runs: DataFrame, store_folder: str, run_ids: list[int] | None = None) -> Store:
+    """Collect runs from their landed page files, write the four tables and return them.
+
+    ``runs`` is the manifest, of which ``run_ids`` may name a part; other runs' files are not opened. The pages are
+    parsed once, into tables beside the store, since several stored tables read them."""
+    chosen = runs if run_ids is None else runs.where(F.col("run_id").isin(run_ids))
+    landed = LandedRecords.of_pages(spark, root, run_ids)
+    parsed = {}
+    for f in fields(LandedRecords):
+        getattr(landed, f.name).write.parquet(f"{store_folder}/records/{f.name}.parquet")
+        parsed[f.name] = read_records(spark, f"{store_folder}/records", f.name)
+    write_collected_store(LandedRecords(**parsed), chosen, store_folder)
+    return read_store(spark, store_folder)

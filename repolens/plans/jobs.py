@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.operators import joins, metrics
+from repolens.operators import changes, coverage, forks, identities, joins, metrics, quarantine
 from repolens.operators.lookback import lookback_commits as _lookback_commits
 from repolens.operators.lookback import lookback_pull_requests as _lookback_prs
 from repolens.operators.normalize import drop_landing_copies
@@ -23,7 +23,8 @@ from repolens.operators.normalize import (
 from repolens.operators.normalize import normalize_commits as _normalize_commits
 from repolens.operators.normalize import normalize_pull_requests as _normalize_prs
 from repolens.operators.normalize import normalize_reviews as _normalize_reviews
-from repolens.plans import ingest, reports
+from repolens.plans import feed, ingest, reports
+from repolens.schemas import PULL_REQUESTS
 from repolens.session import fresh_work_folder, use_utc
 from repolens.sources.export import export_reports as _export, read_exported_reports
 from repolens.sources.lasting_store import LastingStore
@@ -304,6 +305,73 @@ def open_pull_requests(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.open_pull_requests(landing.pr_records, landing.runs)
 
 
+# ---------------------------------------------------------------- repositories, people and changes
+
+
+def fork_families(spark: SparkSession, folder: str) -> DataFrame:
+    """Repositories grouped by the commits they share, to count one code base's activity once."""
+    return forks.fork_families(_landing(spark, folder).commit_records)
+
+
+def plan_recollection(spark: SparkSession, folder: str) -> DataFrame:
+    """Time spans that no run covered, those with the most changed lines first, to collect them again."""
+    weekly = _store(spark, folder, qualify=True).weekly_code_stats
+    return coverage.plan_recollection(_landing(spark, folder).runs, weekly)
+
+
+def repair_missed_merges(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the stored PRs with the merges that the store missed, and return the PRs that were repaired."""
+    landing = _landing(spark, folder)
+    work = fresh_work_folder(spark, "repair")
+    prs = _store(spark, folder, qualify=True).pull_requests
+    changes.find_missed_merges(prs, landing.pr_records, landing.runs).write.parquet(f"{work}/found")
+    found = spark.read.parquet(f"{work}/found")
+    changes.with_found_merges(found).select(*PULL_REQUESTS.fieldNames()).write.parquet(f"{work}/pull_requests")
+    return changes.missed_merges(found)
+
+
+def change_lead_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each merged change took from its first commit, by the PRs that commit messages name."""
+    prs = _store(spark, folder, qualify=True).pull_requests
+    return changes.change_lead_times(prs, _landing(spark, folder).commit_records)
+
+
+def commit_author_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """The people behind the stored commits, with all spellings of a name merged."""
+    return identities.commit_author_identities(_store(spark, folder).commits)
+
+
+def key_authors_by_repo(spark: SparkSession, folder: str) -> DataFrame:
+    """How few people wrote half of each repository's commits."""
+    return identities.key_authors_by_repo(_store(spark, folder, qualify=True).commits)
+
+
+def quarantine_landed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Write faulty records aside, complete as landed, and return each fault with the value that caused it."""
+    landing = _landing(spark, folder)
+    target = fresh_work_folder(spark, "quarantine")
+    found = quarantine.faulty_records(landing.pr_records, landing.review_records, landing.commit_records)
+    for kind, records in found.items():
+        records.write.parquet(f"{target}/{kind}")
+    return quarantine.list_faults({kind: spark.read.parquet(f"{target}/{kind}") for kind in found})
+
+
+def monthly_repository_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the monthly activity of every repository as a dataset with a folder for each month, and return it."""
+    target = fresh_work_folder(spark, "monthly-report")
+    report = metrics.monthly_activity(_store(spark, folder, qualify=True, dedupe=True))
+    report.repartition("month").write.partitionBy("month").parquet(target)
+    return spark.read.schema(report.schema).parquet(target).select(*report.columns)
+
+
+def store_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Write what each run added to the store or changed in it, for readers that follow the store, and count both."""
+    landing = _landing(spark, folder)
+    target = fresh_work_folder(spark, "change-feed")
+    feed.write_feed(ingest.collect_batch(ingest.LandedRecords.of(landing), landing.runs), target)
+    return feed.count_changes(feed.read_feed(spark, target), landing.runs)
+
+
 # ---------------------------------------------------------------- reports
 
 

@@ -16,6 +16,7 @@ is opened. The file-name number comes from the ``_metadata`` column.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -29,6 +30,7 @@ from pyspark.sql.types import (
 from repolens.schemas import (
     COMMIT_PAGE_ITEM,
     PR_PAGE_ITEM,
+    RECORD_SCHEMAS,
     REVIEW_PAGE_ITEM,
     WEEK_TRIPLES,
 )
@@ -48,6 +50,7 @@ _RUN_PARTITIONS = [
 
 
 def _read_files(spark: SparkSession, root: str, extra_partitions=()) -> DataFrame:
+    """Whole page files with their directory values. A filter on ``run_id`` skips other runs' files."""
     schema = StructType(
         [StructField("value", StringType())] + _RUN_PARTITIONS + list(extra_partitions)
     )
@@ -140,3 +143,24 @@ def landed_code_frequency_responses(spark: SparkSession, landing_root: str) -> D
         F.lit(200).alias("status"),
         F.from_json("value", WEEK_TRIPLES).alias("weeks"),
     )
+
+
+def landed_pages(spark: SparkSession, landing_root: str, run_ids: list[int] | None = None) -> dict[str, DataFrame]:
+    """The landed pages as the four record tables that a collection reads. With ``run_ids`` only those runs' files are
+    opened. A kind of which no run has landed a file gives an empty table."""
+    readers = {
+        "pr_records": read_pull_request_pages,
+        "review_records": read_review_pages,
+        "commit_records": read_commit_pages,
+        "code_frequency_responses": landed_code_frequency_responses,
+    }
+    tables = {}
+    for name, read in readers.items():
+        try:
+            table = read(spark, landing_root)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            table = spark.createDataFrame([], RECORD_SCHEMAS[name])
+        tables[name] = table if run_ids is None else table.where(F.col("run_id").isin(run_ids))
+    return tables
