@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from repolens.operators.components import contract
 from repolens.operators.normalize import repo_name
-from repolens.session import ensure_checkpoint_dir
+from repolens.session import stored
 
 
 def fork_families(commit_records: DataFrame) -> DataFrame:
@@ -16,11 +16,10 @@ def fork_families(commit_records: DataFrame) -> DataFrame:
 
     Each shared commit links the repositories that have it to the first of them, so a commit that very many
     share makes one link for each, never one for each pair."""
-    ensure_checkpoint_dir(commit_records.sparkSession)
     landed = commit_records.select("sha", repo_name(qualify=True)).distinct()
     # A sha is at most once in a repository, so its rows count its repositories.
     shared = landed.groupBy("sha").agg(F.count("*").alias("repos"), F.min("repo").alias("first")).where("repos > 1")
-    marked = landed.join(shared, "sha", "left").groupBy("repo", "first").agg(F.count("*").alias("commits")).checkpoint()
+    marked = stored(landed.join(shared, "sha", "left").groupBy("repo", "first").agg(F.count("*").alias("commits")))
     counts = marked.groupBy("repo").agg(
         F.sum("commits").alias("commits"),
         F.coalesce(F.sum(F.when(F.col("first").isNotNull(), F.col("commits"))), F.lit(0)).alias("shared_commits"),

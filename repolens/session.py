@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -46,3 +46,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def fresh_work_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder for one job run."""
     return f"{shared_folder(spark)}/repolens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The DataFrame written as a table to the shared folder and read back.
+
+    This cuts the lineage as a checkpoint does, but computes the rows once and compresses them, and Spark knows
+    the table's size when it plans the joins that follow."""
+    folder = fresh_work_folder(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from repolens.plans.ingest import LandedRecords, collect_into
 from repolens.schemas import COLLECTION_RUNS
-from repolens.session import ensure_checkpoint_dir
+from repolens.session import stored
 from repolens.sources.lasting_store import LastingStore
 from repolens.sources.store import Store, table_row_counts
 
@@ -24,7 +24,7 @@ def apply_new_runs(store: LastingStore, runs: DataFrame, records: LandedRecords,
     """Apply the manifest rows that the store lacks, and return those."""
     known = store.applied_runs().select("run_id")
     # Kept as a table of its own: once applied, the runs would no longer be new.
-    new = runs.select(*COLLECTION_RUNS.fieldNames()).join(known, "run_id", "left_anti").checkpoint()
+    new = stored(runs.select(*COLLECTION_RUNS.fieldNames()).join(known, "run_id", "left_anti"))
     collect_into(store, records, new, qualify)
     return new
 
@@ -42,7 +42,6 @@ def start_refresh(
     (a folder or a path pattern), with the ``availableNow`` trigger, and
     return the running query."""
     store = LastingStore(spark, store_root)
-    ensure_checkpoint_dir(spark)
 
     def apply_runs(batch: DataFrame, epoch: int) -> None:
         apply_new_runs(store, batch, records, qualify)
@@ -79,7 +78,6 @@ def refreshed_row_counts(spark: SparkSession, store_root: str) -> DataFrame:
 def refresh_in_steps(spark: SparkSession, runs: DataFrame, records: LandedRecords, store_root: str) -> DataFrame:
     """The scheduled refresh as three separate calls on one store: on the runs landed before the latest landing's
     day, on all runs, and again on all. One row for each call and table: ``call``, ``table``, ``runs_applied`` and ``rows``."""
-    ensure_checkpoint_dir(spark)
     last_day = F.date_trunc("day", F.lit(runs.agg(F.max("landed_at")).first()[0]))
     calls = []
     for call, seen in enumerate((runs.where(F.col("landed_at") < last_day), runs, runs), 1):
