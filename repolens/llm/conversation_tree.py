@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repolens.llm.running_totals import running_totals
+from repolens.session import stored
 
 #: Conversation ids that agree but for so many last bits are joined to one text at a time.
 CHUNK_BITS = 16
@@ -90,7 +91,7 @@ def beginnings_tree(turns: DataFrame) -> DataFrame:
     conversation but the first) and ``ends_sha256``, a hash of the comma-joined ids of the conversations that end here.
     Without conversations there is no row.
     """
-    beginnings = _beginnings(turns).checkpoint()
+    beginnings = stored(_beginnings(turns))
     whole = beginnings.groupBy("conv_id").agg(F.max(F.struct("depth", "node", "read")).alias("last"))
     chunk = F.shiftright("conv_id", CHUNK_BITS).alias("chunk")
     ends = whole.groupBy(F.col("last.node").alias("node"), chunk).agg(F.array_join(F.array_sort(F.collect_list("conv_id")), ",").alias("ids"))
@@ -98,8 +99,8 @@ def beginnings_tree(turns: DataFrame) -> DataFrame:
 
     sequences = whole.groupBy("last").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("weight"))
     sequences = sequences.select("conv_id", "weight", F.col("last.node").alias("end"), F.col("last.read").alias("total"))
-    paths = beginnings.join(sequences, "conv_id").checkpoint()
-    nodes = paths.groupBy("node", "parent", "depth").agg(F.min("conv_id").alias("owner"), F.max("words").alias("words")).checkpoint()
+    paths = stored(beginnings.join(sequences, "conv_id"))
+    nodes = stored(paths.groupBy("node", "parent", "depth").agg(F.min("conv_id").alias("owner"), F.max("words").alias("words")))
     children = nodes.where("depth > 0").groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
     leaves = sequences.join(children, F.col("end") == F.col("node"), "left_anti").select("conv_id", F.lit(1).alias("leaf"))
     owned = nodes.groupBy(F.col("owner").alias("conv_id")).agg(F.min("depth").alias("since"), F.sum("words").alias("own_words"))

@@ -41,7 +41,7 @@ def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 class Block:
     """The tokens of a block's documents: words with A-Z in lower case, parted by ASCII white space, then one end each."""
 
-    def __init__(self, docs: pa.Table):
+    def __init__(self, docs: pa.Table, pair_bits: int):
         split = pc.ascii_split_whitespace(pc.ascii_lower(docs["text"].combine_chunks()))
         words, lengths = split.flatten(), pc.list_value_length(split).to_numpy(zero_copy_only=False)
         filled = pc.binary_length(words).to_numpy(zero_copy_only=False) > 0  # white space at an edge leaves an empty word
@@ -52,8 +52,10 @@ class Block:
         codes[np.arange(len(words)) + doc + 1] = hashes[words.indices.to_numpy()]
         self.sizes = np.bincount(doc, minlength=len(docs)) + 1
         self.context = codes[:-1]
+        unused = np.uint64(64 - pair_bits)
+        pairs = _pairs(codes[:-1], codes[1:]) >> unused << unused
         #: Distinct words, then distinct pairs, each with the places where they occur.
-        self.grams = [np.unique(x, return_inverse=True) for x in (codes[1:], _pairs(codes[:-1], codes[1:]))]
+        self.grams = [np.unique(x, return_inverse=True) for x in (codes[1:], pairs)]
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -79,17 +81,17 @@ _ASKED = pa.schema(_KEY + [(x, pa.binary()) for x in ("grams", "kept", "held")])
 _SIZES = [(x, pa.int64()) for x in ("tokens_kept", "tokens_held", "known")]
 _ANSWERS = pa.schema(_KEY + [(x, pa.binary()) for x in ("kept", "held")] + _SIZES)
 _MODEL = pa.schema(_KEY[:2] + [("tokens", pa.int64()), ("known_words", pa.int64()), ("weights", pa.binary())])
-_CELLS = pa.schema([(x, pa.float64()) for x in ("bucket", "pair_scale", "word_scale", "tokens", "pair", "word")])
+_CELLS = pa.schema([(x, pa.float64()) for x in ("bucket", "pair_scale", "word_scale", "tokens", "pair", "word")] + _SIZES)
 _SCORES = pa.schema([(x, pa.int64()) for x in ("id", "n_tokens", "n_known")] + [(x, pa.float64()) for x in ("base_score", "score")] + [("train_tokens", pa.int64())])
 
 
-def _ask(ranges: int):
+def _ask(ranges: int, pair_bits: int):
     """What a block needs to know: its words and pairs by hash range, with how often it has them itself in the
     documents that give counts (``kept``) and in those that set the weights (``held``)."""
     starts = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
 
     def ask(docs: pa.Table) -> pa.Table:
-        block = Block(docs)
+        block = Block(docs, pair_bits)
         roles = [np.repeat(docs[role].to_numpy(), block.sizes) for role in ("train", "tune")]
         number, rows = docs["block"][0].as_py(), []
         for n, (grams, at) in enumerate(block.grams, 1):
@@ -160,39 +162,47 @@ def learn_weights(bucket: np.ndarray, count: np.ndarray, estimates: np.ndarray)
     return steps(np.repeat(overall, 64, axis=0), bucket, overall)
 
 
-def _tuning_cells(docs: pa.Table, answers: pa.Table) -> pa.Table:
-    """Sums over the tokens of a tuning block in cells of like counts: some thousand cells, however many tokens. Other
-    blocks give none."""
-    if docs["block"][0].as_py() >= 0:
-        return _CELLS.empty_table()
-    counts = Counts(Block(docs), answers, ("kept",))
-    bucket, pair = counts.buckets()
-    scales = [np.round(np.log2(np.maximum(x, 1e-18)) * 4) for x in (pair, counts.word)]
-    cell, at = np.unique(np.stack([bucket, *scales]), axis=1, return_inverse=True)
-    return _table(_CELLS, [*cell, *(np.bincount(at.ravel(), x) for x in (np.ones(len(pair)), pair, counts.word))])
+def _tuning_cells(pair_bits: int):
+    """Sums over the tokens of a tuning block in cells of like counts: some thousand cells, however many tokens. The
+    rows without a block pass on the sizes of the corpus."""
+    def cells(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        if not len(docs):
+            return _table(_CELLS, [[None]] * 6 + [[pc.sum(answers[x]).as_py()] for x, _ in _SIZES])
+        counts = Counts(Block(docs, pair_bits), answers, ("kept",))
+        bucket, pair = counts.buckets()
+        scales = [np.round(np.log2(np.maximum(x, 1e-18)) * 4) for x in (pair, counts.word)]
+        cell, at = np.unique(np.stack([bucket, *scales]), axis=1, return_inverse=True)
+        sums = [np.bincount(at.ravel(), x) for x in (np.ones(len(pair)), pair, counts.word)]
+        return _table(_CELLS, [*cell, *sums] + [[None] * cell.shape[1]] * len(_SIZES))
 
+    return cells
 
-def _learn(cells: pa.Table, sizes: pa.Table) -> pa.Table:
+
+def _learn(cells: pa.Table) -> pa.Table:
     """The model: its sizes, and the mixture weights learned from all tuning cells. It goes to part 0 of the words,
     where every block has the end."""
-    kept, held, known = (pc.sum(sizes[x]).as_py() or 0 for x, _ in _SIZES)
+    kept, held, known = (pc.sum(cells[x]).as_py() or 0 for x, _ in _SIZES)
+    cells = cells.filter(pc.field("bucket").is_valid())
     bucket, count, pair, word = (cells[x].to_numpy() for x in ("bucket", "tokens", "pair", "word"))
     weights = learn_weights(bucket.astype(int), count, estimates(bucket, pair / count, word / count, kept, known).T)
     return _table(_MODEL, [[1], [0], [kept + held], [known], [weights.tobytes()]])
 
 
-def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
-    model = answers.filter(pc.field("weights").is_valid())
-    tokens, known = (model[x][0].as_py() for x in ("tokens", "known_words"))
-    weights = np.frombuffer(model["weights"][0].as_py()).reshape(-1, 3)
-    block = Block(docs)
-    counts = Counts(block, answers, ("kept", "held"))
-    bucket, pair = counts.buckets()
-    base = np.log10((counts.word + 0.5) / (tokens + 0.5 * (known + 1)))
-    mixed = np.log10((weights[bucket].T * estimates(bucket, pair, counts.word, tokens, known)).sum(axis=0))
-    first = np.cumsum(block.sizes) - block.sizes
-    sums = [np.add.reduceat(x, first) for x in ((counts.word > 0).astype(np.int64), base, mixed)]
-    return _table(_SCORES, [docs["id"], block.sizes, *sums, np.full(len(docs), tokens)])
+def _score(pair_bits: int):
+    def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        model = answers.filter(pc.field("weights").is_valid())
+        tokens, known = (model[x][0].as_py() for x in ("tokens", "known_words"))
+        weights = np.frombuffer(model["weights"][0].as_py()).reshape(-1, 3)
+        block = Block(docs, pair_bits)
+        counts = Counts(block, answers, ("kept", "held"))
+        bucket, pair = counts.buckets()
+        base = np.log10((counts.word + 0.5) / (tokens + 0.5 * (known + 1)))
+        mixed = np.log10((weights[bucket].T * estimates(bucket, pair, counts.word, tokens, known)).sum(axis=0))
+        first = np.cumsum(block.sizes) - block.sizes
+        sums = [np.add.reduceat(x, first) for x in ((counts.word > 0).astype(np.int64), base, mixed)]
+        return _table(_SCORES, [docs["id"], block.sizes, *sums, np.full(len(docs), tokens)])
+
+    return score
 
 
 def score_texts(docs: DataFrame, train: Column, tune: Column, row_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -203,7 +213,7 @@ def score_texts(docs: DataFrame, train: Column, tune: Column, row_id: str = "doc
     give the counts; for the scores both count. A null text counts as empty: an end only. A null mark means no. Rows are scored each
     for itself, also with a null or repeated id. With nothing to learn from, all tokens are as likely as an unknown word.
 
-    All is one plan, in which the blocks of texts are dealt out once and serve all three steps.
+    All is one plan, in which the texts are dealt out to blocks once, both for counting and for scoring.
     """
     yes = lambda mark: F.coalesce(mark, F.lit(False))
     rows = docs.select(
@@ -215,12 +225,16 @@ def score_texts(docs: DataFrame, train: Column, tune: Column, row_id: str = "doc
     place = F.xxhash64("id", "text")
     rows = rows.withColumn("block", F.when(F.col("tune"), -1 - F.pmod(place, F.lit(tuning))).otherwise(F.pmod(place, F.lit(blocks))))
 
+    # So many bits that a pair is taken for another with a chance below 1 in 65,536, whatever the size of the corpus.
+    bits = min(64, 16 + (blocks * BLOCK_BYTES).bit_length())
+
     by_block = rows.groupBy("block")
-    answers = by_block.applyInArrow(_ask(blocks), _ddl(_ASKED)).groupBy("n", "part").applyInArrow(_answer, _ddl(_ANSWERS))
-    totals, sizes = answers.where("block IS NOT NULL"), answers.where("block IS NULL AND n = 1")
-    cells = by_block.cogroup(totals.groupBy("block")).applyInArrow(_tuning_cells, _ddl(_CELLS))
+    answers = by_block.applyInArrow(_ask(blocks, bits), _ddl(_ASKED)).groupBy("n", "part").applyInArrow(_answer, _ddl(_ANSWERS))
+    asked_to_tune = answers.where("block < 0 OR block IS NULL AND n = 1").groupBy("block")
+    cells = rows.where("block < 0").groupBy("block").cogroup(asked_to_tune).applyInArrow(_tuning_cells(bits), _ddl(_CELLS))
     keys, sums = _CELLS.names[:3], _CELLS.names[3:]
     cells = cells.groupBy(*keys).agg(*(F.sum(x).alias(x) for x in sums)).withColumn("n", F.lit(1))
-    model = cells.groupBy("n").cogroup(sizes.groupBy("n")).applyInArrow(_learn, _ddl(_MODEL))
-    scored = by_block.cogroup(totals.join(F.broadcast(model), ["n", "part"], "left").groupBy("block")).applyInArrow(_score, _ddl(_SCORES))
+    model = cells.groupBy("n").applyInArrow(_learn, _ddl(_MODEL))
+    answers = answers.where("block IS NOT NULL").join(F.broadcast(model), ["n", "part"], "left")
+    scored = by_block.cogroup(answers.groupBy("block")).applyInArrow(_score(bits), _ddl(_SCORES))
     return scored.withColumnRenamed("id", row_id)

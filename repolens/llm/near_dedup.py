@@ -14,13 +14,13 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repolens.llm import shingles
-from repolens.llm.components import contract
 from repolens.llm.prefix_join import candidate_pairs
-from repolens.session import ensure_checkpoint_dir
+from repolens.operators.components import contract
+from repolens.session import stored
 
 #: Two documents at similarity 0.8 share no bucket with a chance below 1 in 1,000, however unequal in size.
 BANDS, ROWS = 50, 7
@@ -51,7 +51,6 @@ def near_duplicates(docs: DataFrame, length: int = 5, similarity: float = 0.8, r
 
     Ids are longs. Documents with equal sets are counted as one from the start, so large groups of copies cost one row.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     order = shingles.densification_order(BANDS * ROWS)
     offsets = np.random.default_rng(2).random(BANDS)
 
@@ -65,32 +64,42 @@ def near_duplicates(docs: DataFrame, length: int = 5, similarity: float = 0.8, r
                 "buckets": [_bucket_ids(s, order, offsets, similarity) if len(s) else [] for s in sets],
             })
 
-    # Half of each hash tells the shingles of two documents apart and halves what a link has to move.
+    # The first half of each hash is compared and moved; the second half settles the pairs that this leaves in doubt.
     def list_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = shingles.WordHashes()
         for rows in batches:
-            yield pd.DataFrame({"id": rows["id"], "shingles": [(shingles.shingle_set(t, length, hashes) >> np.uint64(32)).astype(np.uint32).view(np.int32) for t in rows["text"]]})
+            sets = [shingles.shingle_set(t, length, hashes) for t in rows["text"]]
+            halves = [[(s >> np.uint64(bits)).astype(np.uint32).view(np.int32) for s in sets] for bits in (32, 0)]
+            yield pd.DataFrame({"id": rows["id"], "shingles": halves[0], "rest": halves[1]})
 
     texts = docs.select(F.col(row_id).cast("long").alias("id"), F.col(text).alias("text"))
-    sketches = texts.mapInPandas(sketch, "id long, n_shingles long, content binary, buckets array<long>").checkpoint()
+    sketches = stored(texts.mapInPandas(sketch, "id long, n_shingles long, content binary, buckets array<long>"))
     linkable = sketches.where("id IS NOT NULL AND n_shingles > 0")
     unique = linkable.groupBy("content").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("buckets").alias("buckets"))
     members = unique.select("id", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
-    members = members.join(shared, "bucket").checkpoint()
-    labels = unique.select("id", "n", F.col("id").alias("label")).join(members.select("id").distinct(), "id").checkpoint()
-    sets = texts.join(labels.select("id"), "id", "left_semi").mapInPandas(list_shingles, "id long, shingles array<int>")
-    sets = sets.dropDuplicates(["id"]).checkpoint()
+    members = stored(members.join(shared, "bucket"))
+    labels = stored(unique.select("id", "n", F.col("id").alias("label")).join(members.select("id").distinct(), "id"))
+    sets = texts.join(labels.select("id"), "id", "left_semi").mapInPandas(list_shingles, "id long, shingles array<int>, rest array<int>")
+    sets = stored(sets.dropDuplicates(["id"]))
+
+    def compared(pairs: DataFrame, shingles: Column) -> DataFrame:
+        """Pairs with ``over``: by how many common shingles, times 1 + similarity, they exceed the limit."""
+        both = sets.select("id", shingles.alias("set"))
+        joined = pairs.join(both.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b")
+        joined = joined.join(both.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a")
+        common = F.size(F.array_intersect("set_a", "set_b"))
+        over = common * (1 + similarity) - similarity * (F.size("set_a") + F.size("set_b")) + 1e-9
+        return joined.select("a", "b", over.alias("over"), (F.size("set_a") * F.size("set_b").cast("double")).alias("chances"))
 
     def link(labels: DataFrame, pairs: DataFrame) -> DataFrame:
         """The labels after merging the groups of those pairs that are similar."""
-        common = F.size(F.array_intersect("set_a", "set_b"))
-        links = (
-            pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
-            .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
-            .withColumn("common", common)
-            .where(F.col("common") >= similarity * (F.size("set_a") + F.size("set_b") - F.col("common")) - 1e-9)
-        )
+        # Halves of hashes that are equal by chance are fewer than this, but for one pair in billions.
+        margin = (1 + similarity) * (3 + 8 * F.col("chances") / 2**32)
+        halves = stored(compared(pairs, F.col("shingles")))
+        doubtful = halves.where(F.abs("over") < margin).select("a", "b")
+        exact = compared(doubtful, F.arrays_zip("shingles", "rest")).where("over >= 0")
+        links = halves.where(F.col("over") >= margin).unionByName(exact)
         of = lambda end: labels.select(F.col("id").alias(end), F.col("label").alias(f"label_{end}"))
         joined = links.select("a", "b").join(of("a"), "a").join(of("b"), "b").select(F.col("label_a").alias("a"), F.col("label_b").alias("b"))
         return contract(labels, joined)
@@ -102,10 +111,10 @@ def near_duplicates(docs: DataFrame, length: int = 5, similarity: float = 0.8, r
         # The star starts in the smallest group: one star then settles a bucket that is one group but for one member.
         hubs = groups.groupBy("bucket").agg(F.min(F.struct("size", "hub", "label")).alias("from"), F.count("*").alias("groups"))
         hubs = hubs.where("groups > 1").select("bucket", "from.hub", F.col("from.label").alias("hub_label"))
-        members = grouped.join(hubs, "bucket").checkpoint()
+        members = stored(grouped.join(hubs, "bucket"))
         pairs = members.where((F.col("label") != F.col("hub_label")) & (F.least("n", "hub.n") >= similarity * F.greatest("n", "hub.n")))
         pairs = pairs.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
-        pairs = pairs.join(tested, ["a", "b"], "left_anti").checkpoint()
+        pairs = stored(pairs.join(tested, ["a", "b"], "left_anti"))
         members = members.where("id != hub.id").select("id", "bucket")
         if pairs.isEmpty():
             break
@@ -114,10 +123,10 @@ def near_duplicates(docs: DataFrame, length: int = 5, similarity: float = 0.8, r
 
     grouped = members.join(labels, "id")
     mixed = grouped.groupBy("bucket").agg(F.min("label").alias("first"), F.max("label").alias("last")).where("first != last")
-    open_ids = grouped.join(mixed, "bucket", "left_semi").select("id").distinct().checkpoint()
+    open_ids = stored(grouped.join(mixed, "bucket", "left_semi").select("id").distinct())
     if not open_ids.isEmpty():
         pairs = candidate_pairs(sets.join(open_ids, "id").join(labels, "id"), similarity)
-        labels = link(labels, pairs.join(tested, ["a", "b"], "left_anti").checkpoint())
+        labels = link(labels, pairs.join(tested, ["a", "b"], "left_anti"))
 
     component = unique.select("content", "id").join(labels.drop("n"), "id", "left").select("content", F.coalesce("label", "id").alias("component_id"))
     return (

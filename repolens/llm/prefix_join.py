@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repolens.session import stored
+
 #: Members are counted by their last bits. Counts that mix members only make the order less apt, never the result less complete.
 COUNTERS = 1 << 18
 
@@ -42,12 +44,12 @@ def candidate_pairs(sets: DataFrame, similarity: float) -> DataFrame:
             yield pd.DataFrame({"id": rows["id"], "label": rows["label"], "n": [x[0] for x in found], "shingle": [x[1] for x in found], "reach": [x[2] for x in found]})
 
     held = sets.select("id", "label", "shingles").mapInPandas(rarest, "id long, label long, n long, shingle array<int>, reach array<long>")
-    held = held.select("id", "label", "n", F.inline(F.arrays_zip("shingle", "reach"))).checkpoint()
+    held = stored(held.select("id", "label", "n", F.inline(F.arrays_zip("shingle", "reach"))))
     groups = held.groupBy("shingle", "label").agg(F.count("*").alias("size"), F.min("n").alias("least"), F.max("reach").alias("most"))
     shared = groups.groupBy("shingle").agg(
         F.max(F.struct("size", "label"))["label"].alias("main"), F.min("least").alias("least"), F.max("most").alias("most"), F.count("*").alias("groups")
     )
-    held = held.join(shared.where("groups > 1"), "shingle").where("reach >= least AND n <= most").drop("least", "most", "groups").checkpoint()
+    held = stored(held.join(shared.where("groups > 1"), "shingle").where("reach >= least AND n <= most").drop("least", "most", "groups"))
     # The largest group of a shingle meets the others, never itself.
     a, b = held.where("label != main").alias("a"), held.alias("b")
     similar = "a.label != b.label AND a.n <= b.reach AND b.n <= a.reach AND (b.label = b.main OR a.id < b.id)"

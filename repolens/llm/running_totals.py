@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from repolens.session import ensure_checkpoint_dir
+from repolens.session import stored
 
 
 def running_totals(rows: DataFrame, group: str, order: list[Column], totals: dict[str, Column]) -> DataFrame:
@@ -16,9 +16,8 @@ def running_totals(rows: DataFrame, group: str, order: list[Column], totals: dic
     the parts before it hold is sent to all tasks: at most one row for each task, since only its first group can have begun before.
     """
     spark = rows.sparkSession
-    ensure_checkpoint_dir(spark)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = rows.repartitionByRange(tasks, F.col(group), *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    parts = stored(rows.repartitionByRange(tasks, F.col(group), *order).withColumn("_part", F.spark_partition_id()))
     earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     sums = parts.groupBy(group, "_part").agg(*(F.sum(value).alias(f"_{name}") for name, value in totals.items()))
     begun = sums.select(group, "_part", *(F.sum(f"_{name}").over(earlier).alias(f"_{name}") for name in totals))

@@ -159,8 +159,9 @@ def drop_repeated_strings(docs: DataFrame, length: int = 100, row_id: str = "doc
     documents. A null text counts as empty. A null id comes first. Rows equal in id and text are one document;
     rows with the same id and other texts follow each other by a short hash of their text.
     """
+    # Neither key is ever null, so that both joins below read the texts from the same shuffle.
     rows = docs.select(
-        F.coalesce(F.col(row_id), F.lit(-(1 << 63))).cast("long").alias("id"), F.pmod(F.xxhash64(text), F.lit(4096)).alias("version"),
+        F.coalesce(F.col(row_id), F.lit(-(1 << 63))).cast("long").alias("id"), F.coalesce(F.pmod(F.xxhash64(text), F.lit(4096)), F.lit(0)).alias("version"),
         F.coalesce(F.col(text), F.lit("")).alias("text"),
     )
     place = "id long, version long"
