@@ -10,10 +10,10 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class WordHashes(dict):
-    """64-bit hashes of words, each computed once."""
+    """64-bit hashes of words, each computed once while it is held: some 50 MB at most."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 250_000:
             self.clear()
         self[word] = value = int.from_bytes(blake2b(word, digest_size=8).digest())
         return value

@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from repolens.llm.repeats_index import repeated_strings
 
@@ -38,8 +39,9 @@ def _hashes(raw: np.ndarray) -> np.ndarray:
     return pair(pair(short, short[8:]), short[16:])
 
 
-def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The anchors of all strings of ``length`` bytes: hash, and the first and last start of the strings that share it."""
+def anchors(text: bytes, length: int) -> tuple[np.ndarray, ...]:
+    """The anchors of all strings of ``length`` bytes: hash, the first and last start of the strings that share it, and
+    where it is."""
     out = []
     for at in range(0, len(text) - length + 1, BLOCK):
         hashes = _hashes(np.frombuffer(text, np.uint8)[at : at + BLOCK + length - 1])
@@ -51,9 +53,9 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
             least = np.minimum(least[: len(least) - (width - step)], least[width - step :])
         place = (least & np.uint64((1 << 23) - 1)).astype(np.int64)
         first = np.flatnonzero(np.diff(place, prepend=-1))
-        out.append((hashes[place[first]].view(np.int64), first + at, np.append(first[1:], len(place)) - 1 + at))
+        out.append((hashes[place[first]].view(np.int64), first + at, np.append(first[1:], len(place)) - 1 + at, place[first] + at))
     if not out:
-        return (np.empty(0, np.int64),) * 3
+        return (np.empty(0, np.int64),) * 4
     return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
 
@@ -75,10 +77,10 @@ def _find_anchors(length: int):
                 part = rows.iloc[at : at + 500]
                 found = [anchors(t.encode(), length) for t in part["text"]]
                 counts = [len(f[0]) for f in found]
-                anchor, first, last = (np.concatenate(x) for x in zip(*found, strict=True))
+                anchor, first, last, where = (np.concatenate(x) for x in zip(*found, strict=True))
                 yield pd.DataFrame({
                     "anchor": anchor, "id": np.repeat(part["id"].to_numpy(), counts), "version": np.repeat(part["version"].to_numpy(), counts),
-                    "place": first << 8 | (last - first),
+                    "place": first << 16 | (last - first) << 8 | (where - first),
                 })
 
     return find
@@ -89,26 +91,37 @@ def _cut_passages(length: int):
     are covered."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            first: dict[tuple[int, bytes], tuple[int, int, int]] = {}
+            first: dict[tuple[int, bytes, int], tuple[int, int, int]] = {}
             covered = defaultdict(list)
             for id_, version, text, hits in zip(rows["id"], rows["version"], rows["text"], rows["hits"], strict=True):
                 raw = text.encode()
                 for hit in hits:
-                    start, more = hit["place"] >> 8, hit["place"] & 255
-                    key, here = (hit["anchor"], raw[start : start + more + length]), (id_, version, start)
+                    start, more, at = hit["place"] >> 16, hit["place"] >> 8 & 255, hit["place"] & 255
+                    key, here = (hit["anchor"], raw[start : start + more + length], at), (id_, version, start)
                     known = first.setdefault(key, here)
                     if known != here:
                         first[key] = min(known, here)
                         *document, start = max(known, here)
                         covered[tuple(document)].append((start, start + len(key[1])))
-            kept = [(anchor, *place, len(passage), passage) for (anchor, passage), place in first.items()]
+            kept = [(anchor, *place, len(passage), at, passage) for (anchor, passage, at), place in first.items()]
             # Covered spans go anywhere: their place stands for the anchor.
-            gone = [(a, *document, a, b - a, None) for document, spans in covered.items() for a, b in merge_spans(spans)]
-            yield pd.DataFrame(kept + gone, columns=["anchor", "id", "version", "start", "size", "passage"])
+            gone = [(a, *document, a, b - a, 0, None) for document, spans in covered.items() for a, b in merge_spans(spans)]
+            yield pd.DataFrame(kept + gone, columns=["anchor", "id", "version", "start", "size", "at", "passage"])
 
     return cut
 
 
+def _may_share(rows: pd.DataFrame, side: int) -> np.ndarray:
+    """Whether another passage with the same anchor has the same ``side`` bytes before it or after it. A string that two
+    passages share reaches that far on one side at least."""
+    found = np.zeros(len(rows), bool)
+    for start in (-side, ANCHOR):
+        beside = [p[at + start : at + start + side] if at + start >= 0 else b"" for p, at in zip(rows["passage"], rows["at"], strict=True)]
+        keys = pd.DataFrame({"anchor": rows["anchor"].to_numpy(), "beside": beside})
+        found |= keys.duplicated(keep=False).to_numpy() & (keys["beside"].str.len() == side).to_numpy()
+    return found
+
+
 def _cover_repeats(length: int):
     """Spans that later occurrences cover, from passages sorted by anchor. A batch ends with an anchor's last passage."""
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
@@ -116,7 +129,7 @@ def _cover_repeats(length: int):
         later = rows.duplicated(["anchor", "passage"])
         spans = [rows.loc[later, ["id", "version", "start", "size"]]]
         rows = rows[~later]
-        rows = rows[rows["anchor"].duplicated(keep=False)].reset_index(drop=True)
+        rows = rows[_may_share(rows, (length - ANCHOR) // 2)].reset_index(drop=True)
         if len(rows):
             string, passage, at = repeated_strings(rows["passage"].tolist(), length)
             found = rows.loc[passage, ["id", "version", "start"]].assign(string=string, size=length)
@@ -166,10 +179,10 @@ def drop_repeated_strings(docs: DataFrame, length: int = 100, row_id: str = "doc
     )
     place = "id long, version long"
     found = rows.mapInPandas(_find_anchors(length), f"anchor long, {place}, place long")
-    repeated = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    hits = found.join(repeated, "anchor").groupBy("id", "version").agg(F.collect_list(F.struct("anchor", "place")).alias("hits"))
+    counted = found.withColumn("n", F.count("*").over(Window.partitionBy("anchor")))
+    hits = counted.where("n > 1").groupBy("id", "version").agg(F.collect_list(F.struct("anchor", "place")).alias("hits"))
     passages = rows.join(hits, ["id", "version"]).mapInPandas(
-        _cut_passages(length), f"anchor long, {place}, start long, size long, passage binary"
+        _cut_passages(length), f"anchor long, {place}, start long, size long, at int, passage binary"
     )
     covers = passages.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_cover_repeats(length), f"{place}, start long, size long")
     spans = covers.groupBy("id", "version").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
