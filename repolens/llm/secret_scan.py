@@ -48,35 +48,75 @@ CANDIDATE = (
 SPAN = "array<struct<start:int,rank:int,kind:string,end:int>>"
 
 
-def _found(text: Column, pattern: str, group: int) -> Column:
-    """One struct a match of the pattern: the length of the text between it and the match
-    before, its own length, and the text of a group."""
-    return F.arrays_zip(
-        F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
-        F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length).alias("size"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
-    )
+#: Long texts and lists are worked on in blocks of this size, so that no step copies them whole.
+BLOCK = 256
+
+
+def _once(value: Column, use) -> Column:
+    """What a function returns for a value that is evaluated once, however often the function uses it."""
+    return F.element_at(F.transform(F.array(value), lambda x: use(x)), 1)
+
+
+def _before(numbers: Column, combine) -> Column:
+    """For each number the combination of 0 and all numbers before it; ``combine`` is a sum or a maximum."""
+
+    def running(items: Column, start: Column) -> Column:
+        return F.aggregate(items, F.array(start), lambda done, x: F.array_append(done, combine(F.element_at(done, -1), x)))
+
+    def of(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), combine))
+        within = lambda starts: F.transform(blocks, lambda block, at: F.slice(running(block, F.get(starts, at)), 1, F.size(block)))
+        return F.flatten(_once(running(totals, F.lit(0)), within))
+
+    def cut(items: Column) -> Column:
+        firsts = F.sequence(F.lit(0), F.floor(F.size(items) / BLOCK).cast("int"))
+        return F.transform(firsts, lambda block: F.slice(items, block * BLOCK + 1, BLOCK))
+
+    return _once(_once(numbers, cut), of)
 
 
 def _spans(text: Column, pattern: str, group: int, kind: str, rank: int, holds) -> Column:
     """Spans of the matches, left to right and without overlap, whose group holds the
     condition. Texts without a match cost one search."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+    # How much text stands before each match, and a last part without a match.
+    found = F.arrays_zip(
+        F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
+        F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length).alias("size"),
+        F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), lambda value: holds(value)).alias("holds"),
+    )
+
+    def span(match: Column, before: Column) -> Column:
+        start = before + match["gap"]
+        fields = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), (start + match["size"]).alias("end"))
+        return F.when(match["holds"], fields)
+
+    def of(matches: Column) -> Column:
+        lengths = F.transform(matches, lambda m: m["gap"] + F.coalesce(m["size"], F.lit(0)))
+        return F.filter(F.zip_with(matches, _before(lengths, lambda a, b: a + b), span), lambda s: s.isNotNull())
+
+    return F.when(text.rlike(pattern), _once(found, of)).otherwise(F.array().cast(SPAN))
+
+
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with blanks in place of the spans, which may overlap, in one pass from left to right."""
+
+    def of(blocks: Column) -> Column:
+        def cut(start: Column, end: Column) -> Column:
+            first = F.floor(start / BLOCK).cast("int")
+            near = F.array_join(F.transform(F.sequence(first, F.floor(end / BLOCK).cast("int")), lambda at: F.get(blocks, at)), "")
+            return F.substring(near, start - first * BLOCK + 1, end - start)
+
+        def part(span: Column, before: Column) -> Column:
+            start, end = (F.greatest(before, span[name]) for name in ("start", "end"))
+            return F.concat(cut(before, start), F.repeat(F.lit(" "), end - start))
 
-    def step(done: Column, match: Column) -> Column:
-        first = done["at"] + match["gap"]
-        span = F.struct(
-            first.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), (first + match["size"]).alias("end")
-        )
-        return F.struct(
-            (first + F.coalesce(match["size"], F.lit(0))).alias("at"),
-            F.when(F.coalesce(holds(match["value"]), F.lit(False)), F.array_append(done["spans"], span))
-            .otherwise(done["spans"])
-            .alias("spans"),
-        )
+        size = F.length(text)
+        tail = F.struct(size.alias("start"), F.lit(0).alias("rank"), F.lit("").alias("kind"), size.alias("end"))
+        joined = lambda ordered: F.array_join(F.zip_with(ordered, _before(F.transform(ordered, lambda s: s["end"]), lambda a, b: F.greatest(a, b)), part), "")
+        return _once(F.array_append(F.array_sort(spans), tail), joined)
 
-    spans = F.aggregate(_found(text, pattern, group), start, step, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPAN))
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, _once(blocks, of)).otherwise(text)
 
 
 def _bits(count: Column) -> Column:
@@ -133,10 +173,9 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
         _spans(body, pattern, group, kind, rank, lambda value, least=least: F.length(value) >= least)
         for rank, (kind, pattern, group, least) in enumerate(PATTERNS)
     ]
-    blank = lambda rest, span: F.overlay(rest, F.repeat(F.lit(" "), span["end"] - span["start"]), span["start"] + 1, span["end"] - span["start"])
     return (
         docs.withColumn("_known", F.concat(*known))
-        .withColumn("_rest", F.aggregate("_known", body, blank))
+        .withColumn("_rest", _blanked(body, F.col("_known")))
         .withColumn("secrets", F.array_sort(F.concat("_known", _spans(F.col("_rest"), CANDIDATE, 0, "entropy", len(PATTERNS), looks_random))))
         .drop("_known", "_rest")
     )
