@@ -96,28 +96,33 @@ def activity_totals(prs: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def summary_by_repo(prs: DataFrame, commits: DataFrame) -> DataFrame:
-    """Per repository present in either table: PRs, commits, mean lead time."""
+def _summary_rows(prs: DataFrame, commits: DataFrame) -> DataFrame:
     lead = seconds_between("created_at", "merged_at")
-    rows = prs.select(
+    return prs.select(
         "repo", F.lit(1).alias("is_pr"), lead.alias("lead_seconds")
     ).unionAll(
         commits.select(
             "repo", F.lit(0).alias("is_pr"), F.lit(None).cast("long").alias("lead_seconds")
         )
     )
-    agg = rows.groupBy("repo").agg(
+
+
+def _summary_columns():
+    return (
         F.count_if(F.col("is_pr") == 1).cast("long").alias("pr_count"),
         F.count_if(F.col("is_pr") == 0).cast("long").alias("commit_count"),
-        F.sum("lead_seconds").alias("total"),
-        F.count("lead_seconds").alias("n"),
+        _mean_hours(F.sum("lead_seconds"), F.count("lead_seconds")).alias("avg_lead_time_hours"),
     )
-    return agg.select(
-        "repo",
-        "pr_count",
-        "commit_count",
-        _mean_hours(F.col("total"), F.col("n")).alias("avg_lead_time_hours"),
-    ).orderBy("repo")
+
+
+def summary(prs: DataFrame, commits: DataFrame) -> DataFrame:
+    """PRs, commits and mean lead time over all repositories; each table is read once."""
+    return _summary_rows(prs, commits).agg(*_summary_columns())
+
+
+def summary_by_repo(prs: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per repository present in either table: PRs, commits, mean lead time."""
+    return _summary_rows(prs, commits).groupBy("repo").agg(*_summary_columns()).orderBy("repo")
 
 
 def stock_by_repo(store: Store) -> DataFrame:

@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repolens.operators.metrics import (
-    activity_totals,
     avg_lead_time,
     recent_weekly_commits,
     review_turnaround_by_repo,
     review_turnaround_overall,
+    summary,
     top_commit_authors,
     top_human_reviewers,
     top_pr_authors,
@@ -49,19 +49,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def summary_report(store: Store) -> DataFrame:
     """``pr_count``, ``commit_count`` and ``avg_lead_time_hours``."""
-    totals = activity_totals(store.pull_requests, store.commits)
-    lead = avg_lead_time(store.pull_requests)
-    rows = _union(
-        [
-            _tagged("t", totals, {"pr_count": F.col("pr_count"), "commit_count": F.col("commit_count")}),
-            _tagged("l", lead, {"avg": F.col("avg_lead_time_hours")}),
-        ]
-    )
-    return rows.agg(
-        F.max("pr_count").alias("pr_count"),
-        F.max("commit_count").alias("commit_count"),
-        F.max("avg").alias("avg_lead_time_hours"),
-    )
+    return summary(store.pull_requests, store.commits)
 
 
 def timeseries_report(store: Store, k: int = 10) -> DataFrame:
