@@ -140,6 +140,14 @@ def test_mixture_weights_are_recovered():
 
 
 @pytest.mark.parametrize("query, columns", [
+    (queries.shard_documents, "doc_id size text_crc32 law shard slot grown_shard"),
+    (queries.scan_secrets, "doc_id n_assign n_access n_hex base_sha256 spans n_entropy"),
+    (queries.score_quality, "doc_id held_out score predicted"),
+    (queries.mix_sources, "doc_id size source_size target taken"),
+    (queries.dedup_near, "doc_id n_shingles component_id kept"),
+    (queries.dedup_substrings, "doc_id n_bytes n_removed n_spans kept_sha256"),
+    (queries.search_top_k, "query_id rank vec_id score"),
+    (queries.fingerprint_documents, "doc_id n_chars edited_sha256 fingerprint edited_fingerprint near_edited near_next"),
     (queries.trace_beginnings, "conv_id depth parent_conv_id n_convs n_children n_leaves saved_tokens ends_sha256"),
     (queries.search_benchmark_terms, "item_id rank doc_id score"),
     (queries.score_language, "doc_id held_out n_tokens n_known train_tokens base_score score"),
