@@ -88,3 +88,30 @@ def test_landed_code_frequency_feeds_the_normalizer(spark, scratch):
     responses = pages.landed_code_frequency_responses(spark, scratch)
     got = [tuple(r) for r in normalize_code_frequency(responses).collect()]
     assert got == [(3, 0, "r", 100, 5, 3)]
+
+
+def test_page_files_are_listed_by_tasks_and_each_is_opened_once(spark, scratch, capsys):
+    for number in (1, 2):
+        put(scratch, f"reviews/org=a/repo=r/run=3/pr_number={number}/page-1.json", [{"id": number}, None])
+    got = pages.read_review_pages(spark, scratch)
+    got.explain()
+    assert capsys.readouterr().out.count("BatchEvalPython") == 1
+    assert got.inputFiles() == [] and sorted(r["pr_number"] for r in got.collect()) == [1, 1, 2, 2]
+
+
+@pytest.mark.parametrize("spark_only", [False, True])
+def test_folder_names_are_decoded_and_unfinished_files_left_out(spark, scratch, spark_only):
+    put(scratch, "in/prs/org=a%2Fb/repo=c+d/run=12/page-1.json", [{"number": 5}])
+    put(scratch, "in/prs/org=a%2Fb/repo=c+d/run=12/.page-1.json.crc", [{"number": 6}])
+    put(scratch, "in/prs/org=a%2Fb/repo=c+d/run=12/_page-2.json", [{"number": 7}])
+    root = f"{scratch}/in"
+    if spark_only:  # a store that Python has no client for
+        spark.conf.set("fs.viewfs.mounttable.pages.link./in", f"file://{root}")
+        root = "viewfs://pages/in"
+    got = pages.read_pull_request_pages(spark, root).select("org", "repo", "run_id", "page", "number").collect()
+    assert [tuple(r) for r in got] == [("a/b", "c+d", 12, 1, 5)]
+
+
+def test_a_missing_landing_is_an_error(spark, scratch):
+    with pytest.raises(AnalysisException):
+        pages.read_review_pages(spark, f"{scratch}/missing")
